@@ -12,10 +12,12 @@ from __future__ import annotations
 import codecs
 import io
 import re
+import sys
 import zipfile
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 RECORD_SCHEMA = "path string, record_no bigint, record string"
@@ -130,6 +132,11 @@ def _file_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield from _batches(path, iter_records(iter_lines(io.BytesIO(content))))
 
 
+def _ship_with_tasks() -> None:
+    """Send this module's worker functions by value, so executors need no install of the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def scan_zip_members(zips: DataFrame, member: str = "posts.csv") -> DataFrame:
     """One row per CSV record of the named member of every zip archive.
 
@@ -138,10 +145,12 @@ def scan_zip_members(zips: DataFrame, member: str = "posts.csv") -> DataFrame:
     over tasks by path first, so large loads read many archives at once.
     Archives without the member contribute nothing.
     """
+    _ship_with_tasks()
     spread = zips.select("path", "content").repartition("path")
     return spread.mapInArrow(_zip_member_records(member), RECORD_SCHEMA)
 
 
 def scan_csv_files(files: DataFrame) -> DataFrame:
     """One row per CSV record of each landed file (``path``, ``content`` rows)."""
+    _ship_with_tasks()
     return files.select("path", "content").mapInArrow(_file_records, RECORD_SCHEMA)
