@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.operators import archive, messages
+from chirpflow.operators import archive, classifier, messages
 from chirpflow.operators.quality import dedup_store as dedup
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources import store as store_io
@@ -150,3 +150,12 @@ def dedup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "dedup_store")
     target = store_io.write_new_version(dedup(read_store(spark, tables_dir)), f"{run}/tweets")
     return spark.read.parquet(target)
+
+
+def polarity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn polarity from labelled archive records and predict it for the held-out ones."""
+    validated = archive.validate_records(_parsed_records(spark, tables_dir))
+    accepted = validated.where(F.col("reason").isNull())
+    train, test = classifier.split_by_id(classifier.labelled_records(accepted))
+    model = classifier.train_polarity(train)
+    return classifier.predict_polarity(model, test)

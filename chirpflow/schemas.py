@@ -49,3 +49,26 @@ TREND = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
+
+# The stored collection as exported by the document store.
+STORE_EXPORT = T.StructType([T.StructField("_id", T.StringType())] + TWEET.fields)
+
+# The search request log.
+SEARCH_REQUEST = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("client", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
+# Files as the binary-file source gives them.
+BINARY_FILE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.functions.dates import event_day
 from chirpflow.schemas import TWEET_FIELDS
+from chirpflow.sources.fs import _fs
 
 STORE_PARTITION = "event_day"
 
@@ -44,12 +45,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of a versioned table whose write committed (``_SUCCESS`` present)."""
     fs, jroot = _fs(spark, root)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.schemas import TWEET_FIELDS
+from chirpflow.sources.fs import is_directory
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -63,3 +64,18 @@ def read_search_requests(spark: SparkSession, tables_dir: str, name: str = "sear
     """The web server's log of search request bodies."""
     df = read_table(spark, tables_dir, name).select("request_id", "received_at", "client", "body")
     return as_utc_timestamp(df, "received_at")
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A named Parquet table read as a file stream (new files become new micro-batches).
+
+    A table stored as a single file is streamed from its folder with a file
+    name filter, because a file stream source watches folders.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
