@@ -248,6 +248,15 @@ ORDER BY count DESC, "user" ASC NULLS LAST LIMIT 20
 """
 
 
+def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store without exact copies (not written; see the ingest jobs for the rewrite)."""
+    return quality.dedup_store(_store(spark, tables_dir))
+
+
+DEDUP_STORE_SQL = f"""SELECT min(_id) AS _id, id, date, "user", text, retweets FROM tweet_store
+GROUP BY id, date, "user", text, retweets"""
+
+
 def user_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of tweets per user."""
     return activity.user_activity_quantiles(_store(spark, tables_dir))
