@@ -60,7 +60,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     checked = staged.withColumns(
         {
             "reason": reason,
-            "_by": F.element_at(F.array(F.lit("text"), F.lit("user"), F.lit("retweets")), code),
+            "_by": F.when(code == 1, F.lit("text")).when(code == 2, F.lit("user")).when(code == 3, F.lit("retweets")),
             "_query": F.when(code == 3, count.cast("string")).otherwise(text),
             "_start": F.when(rng_present, start),
             "_end": F.when(rng_present, end),
