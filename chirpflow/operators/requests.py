@@ -9,6 +9,7 @@ from chirpflow.functions import json as J
 from chirpflow.functions.dates import parse_range_bound
 from chirpflow.functions.text import is_valid_regex, matches, strip_ws
 from chirpflow.operators.search import day_parts, in_range
+from chirpflow.sources.tables import spread
 
 # Reasons a request body is refused, in the order they are tested.
 BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
@@ -16,7 +17,7 @@ BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
 )
 # Searches answered per pass over the tweets; each becomes one compiled
 # predicate in the generated code of that pass.
-SEARCHES_PER_PASS = 48
+SEARCHES_PER_PASS = 8
 
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -108,25 +109,59 @@ def search_key() -> Column:
     return F.to_json(F.struct("by", "query", "start", "end"))
 
 
-def _spec_condition(by: str, query: str, start: str | None, end: str | None) -> Column:
+def _value_condition(by: str, query: str) -> Column:
+    """The match of one search on its own column, without the range."""
     if by == "retweets":
-        cond = F.col("retweets") == F.lit(int(query))
-    else:
-        cond = matches(by, query)
+        return F.col("retweets") == F.lit(int(query))
+    return matches(by, query)
+
+
+def _spec_condition(by: str, query: str, start: str | None, end: str | None) -> Column:
+    cond = _value_condition(by, query)
     rng = in_range(start, end)
     return cond if rng is None else cond & rng
 
 
+def _literal_hits(df: DataFrame, specs, condition, per_pass: int, keep: list) -> list[DataFrame]:
+    """Rows of ``df`` paired with the key of every search they match, ``per_pass`` searches per pass.
+
+    Each search is a literal predicate, so its pattern is compiled once per
+    task; a pass holds few enough predicates for the JVM to compile the
+    generated code.
+    """
+    parts = []
+    for i in range(0, len(specs), per_pass):
+        chunk = specs[i : i + per_pass]
+        hits = F.array(*[F.when(condition(s), F.lit(s.search_key)) for s in chunk])
+        matched = F.filter(hits, lambda x: x.isNotNull())
+        parts.append(df.select(*keep, F.explode(matched).alias("search_key")))
+    return parts
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def answer_searches(tweets: DataFrame, searches: DataFrame, per_pass: int = SEARCHES_PER_PASS) -> DataFrame:
     """Daily match counts of many validated searches over the same tweets.
 
     ``searches`` holds distinct ``search_key, by, query, start, end`` rows.
     Only these arguments come to the driver: each pattern becomes a literal
-    so that Spark compiles it once per task instead of once per row.  Every
-    pass over the tweets evaluates up to ``per_pass`` searches and emits one
-    row per matching (tweet, search) pair, which partial aggregation folds
-    into per-day counts before the shuffle.
+    so that Spark compiles it once per task instead of once per row.
+
+    * Text searches test every tweet: each pass over the tweets evaluates up
+      to ``per_pass`` patterns and emits one row per matching (tweet,
+      search) pair, which partial aggregation folds into per-day counts
+      before the shuffle.
+    * User and retweet searches test each distinct user name or retweet
+      value once; the matching (value, search) pairs are joined back to the
+      tweets on the value (broadcast when small, split under skew handling
+      when a value is hot), and the range is applied to the joined rows.
     """
+    spark = tweets.sparkSession
     specs = (
         searches.select(
             "search_key",
@@ -141,18 +176,33 @@ def answer_searches(tweets: DataFrame, searches: DataFrame, per_pass: int = SEAR
     )
     schema = "search_key string, year int, month int, day int, count bigint"
     if not specs:
-        return tweets.sparkSession.createDataFrame([], schema)
-    parts = []
-    for i in range(0, len(specs), per_pass):
-        chunk = specs[i : i + per_pass]
-        hits = F.array(*[F.when(_spec_condition(s.by, s.query, s.start, s.end), F.lit(s.search_key)) for s in chunk])
-        matched = F.filter(hits, lambda x: x.isNotNull())
-        part = tweets.select(*day_parts(), F.explode(matched).alias("search_key"))
-        parts.append(part.groupBy("search_key", "year", "month", "day").agg(F.count(F.lit(1)).alias("count")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return spark.createDataFrame([], schema)
+    counts = []
+    text_specs = [s for s in specs if s.by == "text"]
+    if text_specs:
+        hits = _literal_hits(
+            spread(tweets.select("date", "text")), text_specs, lambda s: _spec_condition(s.by, s.query, s.start, s.end), per_pass, day_parts()
+        )
+        counts.append(_union(hits).groupBy("search_key", "year", "month", "day").agg(F.count(F.lit(1)).alias("count")))
+    for kind in ("user", "retweets"):
+        kind_specs = [s for s in specs if s.by == kind]
+        if not kind_specs:
+            continue
+        values = tweets.select(kind).where(F.col(kind).isNotNull()).distinct()
+        pairs = _union(_literal_hits(values, kind_specs, lambda s: _value_condition(s.by, s.query), per_pass, [kind]))
+        ranges = spark.createDataFrame(
+            [(s.search_key, s.start, s.end) for s in kind_specs], "search_key string, start string, end string"
+        ).select("search_key", F.col("start").cast("timestamp").alias("start"), F.col("end").cast("timestamp").alias("end"))
+        joined = tweets.select(kind, "date").join(pairs, kind).join(F.broadcast(ranges), "search_key")
+        in_window = (F.col("start").isNull() | (F.col("date") >= F.col("start"))) & (
+            F.col("end").isNull() | (F.col("date") <= F.col("end"))
+        )
+        counts.append(
+            joined.where(in_window)
+            .groupBy("search_key", *day_parts())
+            .agg(F.count(F.lit(1)).alias("count"))
+        )
+    return _union(counts)
 
 
 def replay_requests(validated: DataFrame, tweets: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from chirpflow.operators.quality import dedup_store as dedup
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources import store as store_io
 from chirpflow.sources.archives import scan_zip_members as scan_zips
-from chirpflow.sources.tables import read_archive_records, read_archive_zips, read_messages, read_store
+from chirpflow.sources.tables import read_archive_records, read_archive_zips, read_messages, read_store, spread
 from chirpflow.sources.topics import publish
 from chirpflow.schemas import RAW_FIELDS
 
 
 def _parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure_session(spark)
-    return archive.parse_fields(read_archive_records(spark, tables_dir))
+    return archive.parse_fields(spread(read_archive_records(spark, tables_dir)))
 
 
 def parse_archive_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,13 +109,13 @@ def archive_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tweet message decoded into typed fields, one row per message."""
     configure_session(spark)
-    return messages.decode_messages(read_messages(spark, tables_dir), keep=["partition", "offset"])
+    return messages.decode_messages(spread(read_messages(spark, tables_dir)), keep=["partition", "offset"])
 
 
 def message_decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic partition and decoding problem."""
     configure_session(spark)
-    return messages.decode_audit(read_messages(spark, tables_dir))
+    return messages.decode_audit(spread(read_messages(spark, tables_dir)))
 
 
 def late_messages(spark: SparkSession, tables_dir: str, lag_seconds: int = 86400) -> DataFrame:

@@ -22,9 +22,19 @@ def to_store_rows(tweets: DataFrame) -> DataFrame:
     return tweets.select(*TWEET_FIELDS, event_day(F.col("date")).alias(STORE_PARTITION))
 
 
+def balanced_by_day(rows: DataFrame) -> DataFrame:
+    """Group rows by day before a partitioned write (REBALANCE hint).
+
+    Adaptive execution then sizes the write tasks: a busy day is split over
+    several tasks and small days are merged, so each day gets a few
+    reasonably sized files instead of one file per task per day.
+    """
+    return rows.hint("rebalance", STORE_PARTITION)
+
+
 def append_store(tweets: DataFrame, path: str) -> None:
     """Append tweets to a day-partitioned store; duplicates and all-null rows are kept."""
-    to_store_rows(tweets).write.mode("append").partitionBy(STORE_PARTITION).parquet(path)
+    balanced_by_day(to_store_rows(tweets)).write.mode("append").partitionBy(STORE_PARTITION).parquet(path)
 
 
 def read_store_layout(spark: SparkSession, path: str) -> DataFrame:

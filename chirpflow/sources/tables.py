@@ -79,3 +79,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
     if is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer splits than that.
+
+    A large table already has one task per file split, so this is a no-op
+    there.  A small table stored as one row group would otherwise run
+    CPU-heavy row work (regular expressions, JSON, CSV) in a single task.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

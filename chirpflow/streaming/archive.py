@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpflow.operators.archive import parse_fields, rejects, shape_tweets, validate_records
 from chirpflow.schemas import BINARY_FILE
 from chirpflow.sources.archives import scan_csv_files
-from chirpflow.sources.store import STORE_PARTITION
+from chirpflow.sources.store import STORE_PARTITION, balanced_by_day
 from chirpflow.streaming.batches import start, write_batch
 
 
@@ -38,7 +38,7 @@ def live_archive_ingest(files: DataFrame, store_path: str, rejects_path: str, st
         spark = batch.sparkSession
         write_batch(batch, staging_path, batch_id)
         staged = spark.read.parquet(f"{staging_path}/batch_id={batch_id}")
-        write_batch(shape_tweets(staged), store_path, batch_id, [STORE_PARTITION])
+        write_batch(balanced_by_day(shape_tweets(staged)), store_path, batch_id, [STORE_PARTITION])
         write_batch(rejects(staged, "path"), rejects_path, batch_id)
 
     writer = validated.writeStream.foreachBatch(publish)

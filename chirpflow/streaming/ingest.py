@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.operators.messages import decode_messages, quarantine, with_event_day
 from chirpflow.schemas import TWEET_FIELDS
-from chirpflow.sources.store import STORE_PARTITION
+from chirpflow.sources.store import STORE_PARTITION, balanced_by_day
 from chirpflow.streaming.batches import start
 
 
@@ -19,7 +19,7 @@ def message_ingest(messages: DataFrame, store_path: str, checkpoint: str, trigge
     commits files through its own log together with the checkpoint, so
     every message is stored exactly once across restarts and retries.
     """
-    rows = with_event_day(decode_messages(messages)).select(*TWEET_FIELDS, STORE_PARTITION)
+    rows = balanced_by_day(with_event_day(decode_messages(messages)).select(*TWEET_FIELDS, STORE_PARTITION))
     writer = rows.writeStream.format("parquet").partitionBy(STORE_PARTITION).outputMode("append")
     return start(writer, checkpoint, trigger, store_path)
 
