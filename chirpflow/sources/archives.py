@@ -141,13 +141,18 @@ def scan_zip_members(zips: DataFrame, member: str = "posts.csv") -> DataFrame:
     """One row per CSV record of the named member of every zip archive.
 
     ``zips`` has ``path`` and ``content`` columns, as
-    ``spark.read.format("binaryFile")`` gives them.  Archives are spread
-    over tasks by path first, so large loads read many archives at once.
-    Archives without the member contribute nothing.
+    ``spark.read.format("binaryFile")`` gives them.  A binary-file scan
+    gives each large archive its own task; when the input arrives in fewer
+    partitions than the cluster has cores (small archives packed together),
+    the archives are spread round-robin first.  Archives without the
+    member contribute nothing.
     """
     _ship_with_tasks()
-    spread = zips.select("path", "content").repartition("path")
-    return spread.mapInArrow(_zip_member_records(member), RECORD_SCHEMA)
+    archives = zips.select("path", "content")
+    target = archives.sparkSession.sparkContext.defaultParallelism
+    if archives.rdd.getNumPartitions() < target:
+        archives = archives.repartition(target)
+    return archives.mapInArrow(_zip_member_records(member), RECORD_SCHEMA)
 
 
 def scan_csv_files(files: DataFrame) -> DataFrame:

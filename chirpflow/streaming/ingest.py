@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.operators.messages import decode_messages, quarantine, with_event_day
 from chirpflow.schemas import TWEET_FIELDS
-from chirpflow.sources.store import STORE_PARTITION, balanced_by_day
+from chirpflow.sources.store import STORE_PARTITION
 from chirpflow.streaming.batches import start
 
 
@@ -18,8 +18,10 @@ def message_ingest(messages: DataFrame, store_path: str, checkpoint: str, trigge
     day is null and lands in its own partition).  The Parquet file sink
     commits files through its own log together with the checkpoint, so
     every message is stored exactly once across restarts and retries.
+    Each task writes its own rows (no shuffle), so ingest keeps the
+    parallelism of the topic's partitions even when a batch holds one day.
     """
-    rows = balanced_by_day(with_event_day(decode_messages(messages)).select(*TWEET_FIELDS, STORE_PARTITION))
+    rows = with_event_day(decode_messages(messages)).select(*TWEET_FIELDS, STORE_PARTITION)
     writer = rows.writeStream.format("parquet").partitionBy(STORE_PARTITION).outputMode("append")
     return start(writer, checkpoint, trigger, store_path)
 

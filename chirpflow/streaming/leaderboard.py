@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.operators.leaderboard import LEADERBOARD_SIZE, count_by_user, pack_snapshot, rank_top
 from chirpflow.operators.messages import decode_messages
-from chirpflow.schemas import TWEET_FIELDS
+from chirpflow.schemas import SNAPSHOT, TWEET_FIELDS
 from chirpflow.streaming.batches import read_batches, start, write_batch
 
 
@@ -27,21 +27,43 @@ def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: i
                      trigger: dict | None = None) -> StreamingQuery:
     """Keep per-user counts as stream state and publish the top ``k`` after each micro-batch.
 
-    The state holds one counter per user, partitioned across tasks; each
-    batch costs its new rows plus a top-k pass over the counters.  Nothing
-    is published while there are no rows.
+    The state holds one counter per user, partitioned across tasks, and
+    each batch emits only the counters it changed (update mode).  Counts
+    never decrease, so a user who neither changed nor was in the previous
+    snapshot cannot enter the top ``k``: the new snapshot is ranked from the
+    changed counters plus the previous snapshot's ``k`` entries, and a batch
+    costs its own rows rather than a pass over every user.  The previous
+    snapshot is the last one published by an earlier batch, so a retried
+    batch ranks the same candidates.  Nothing is published while there are
+    no rows.
     """
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        snapshot = pack_snapshot(rank_top(counts, k)).take(1)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        previous = snapshot_entries(spark, snapshot_dir, before_batch=batch_id)
+        candidates = (
+            changed.select("user", "count")
+            .unionByName(previous)
+            .groupBy("user")
+            .agg(F.max("count").alias("count"))
+        )
+        snapshot = pack_snapshot(rank_top(candidates, k)).take(1)
         if snapshot:
-            spark = counts.sparkSession
             write_batch(spark.createDataFrame(snapshot, "value string"), snapshot_dir, batch_id)
 
-    writer = count_by_user(tweets).writeStream.outputMode("complete").foreachBatch(publish)
+    writer = count_by_user(tweets).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, trigger)
 
 
+def snapshot_entries(spark: SparkSession, snapshot_dir: str, before_batch: int | None = None) -> DataFrame:
+    """The (user, count) entries of the last snapshot published before a batch (at most k rows)."""
+    published = read_batches(spark, snapshot_dir, "value string")
+    if before_batch is not None:
+        published = published.where(F.col("batch_id") < before_batch)
+    last = published.orderBy(F.desc("batch_id")).limit(1)
+    return last.select(F.explode(F.from_json("value", SNAPSHOT)).alias("e")).select("e.user", "e.count")
+
+
 def latest_snapshot(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The last published snapshot (one row), the one that replaced all before it."""
     return read_batches(spark, snapshot_dir, "value string").orderBy(F.desc("batch_id")).limit(1).select("value")
