@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from chirpflow.functions import json as J
 from chirpflow.functions.dates import parse_range_bound
 from chirpflow.functions.text import is_valid_regex, matches, strip_ws
-from chirpflow.operators.search import day_parts, in_range
+from chirpflow.operators.search import day_parts
 from chirpflow.sources.tables import spread
 
 # Reasons a request body is refused, in the order they are tested.
 BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
     "bad_body", "bad_type", "bad_text", "bad_retweets", "bad_pattern", "bad_range",
 )
-# Searches answered per pass over the tweets; each becomes one compiled
+# Patterns tested per pass over the tweets; each becomes one compiled
 # predicate in the generated code of that pass.
-SEARCHES_PER_PASS = 8
+SEARCHES_PER_PASS = 12
 
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -116,26 +116,20 @@ def _value_condition(by: str, query: str) -> Column:
     return matches(by, query)
 
 
-def _spec_condition(by: str, query: str, start: str | None, end: str | None) -> Column:
-    cond = _value_condition(by, query)
-    rng = in_range(start, end)
-    return cond if rng is None else cond & rng
+def _matched_ids(df: DataFrame, patterns: list[tuple[int, str, str]], per_pass: int, keep: list) -> DataFrame:
+    """Rows of ``df`` paired with the id of every pattern they match, ``per_pass`` patterns per pass.
 
-
-def _literal_hits(df: DataFrame, specs, condition, per_pass: int, keep: list) -> list[DataFrame]:
-    """Rows of ``df`` paired with the key of every search they match, ``per_pass`` searches per pass.
-
-    Each search is a literal predicate, so its pattern is compiled once per
-    task; a pass holds few enough predicates for the JVM to compile the
-    generated code.
+    Each pattern is a literal predicate, so it is compiled once per task; a
+    pass holds few enough predicates for the JVM to compile the generated
+    code, and ``explode`` plus a null filter keeps the pass in whole-stage
+    code generation.
     """
     parts = []
-    for i in range(0, len(specs), per_pass):
-        chunk = specs[i : i + per_pass]
-        hits = F.array(*[F.when(condition(s), F.lit(s.search_key)) for s in chunk])
-        matched = F.filter(hits, lambda x: x.isNotNull())
-        parts.append(df.select(*keep, F.explode(matched).alias("search_key")))
-    return parts
+    for i in range(0, len(patterns), per_pass):
+        chunk = patterns[i : i + per_pass]
+        hits = F.array(*[F.when(_value_condition(by, query), F.lit(pid)) for pid, by, query in chunk])
+        parts.append(df.select(*keep, F.explode(hits).alias("match_id")).where(F.col("match_id").isNotNull()))
+    return _union(parts)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -149,17 +143,19 @@ def answer_searches(tweets: DataFrame, searches: DataFrame, per_pass: int = SEAR
     """Daily match counts of many validated searches over the same tweets.
 
     ``searches`` holds distinct ``search_key, by, query, start, end`` rows.
-    Only these arguments come to the driver: each pattern becomes a literal
-    so that Spark compiles it once per task instead of once per row.
-
-    * Text searches test every tweet: each pass over the tweets evaluates up
-      to ``per_pass`` patterns and emits one row per matching (tweet,
-      search) pair, which partial aggregation folds into per-day counts
-      before the shuffle.
-    * User and retweet searches test each distinct user name or retweet
-      value once; the matching (value, search) pairs are joined back to the
+    Only these arguments come to the driver: each distinct pattern becomes a
+    literal so that Spark compiles it once per task instead of once per row,
+    and searches that differ only in their range share one match.
+
+    * Text patterns test every tweet, ``per_pass`` patterns per pass.
+    * User and retweet patterns test each distinct user name or retweet value
+      once; the matching (value, pattern) pairs are joined back to the
       tweets on the value (broadcast when small, split under skew handling
-      when a value is hot), and the range is applied to the joined rows.
+      when a value is hot).
+    * Matches are counted per pattern and day before the shuffle; the exact
+      time is kept only for patterns that some search restricts to a range.
+      The per-search ranges are then applied by joining the counts with the
+      search arguments, whose size is already bounded by the driver list.
     """
     spark = tweets.sparkSession
     specs = (
@@ -177,32 +173,40 @@ def answer_searches(tweets: DataFrame, searches: DataFrame, per_pass: int = SEAR
     schema = "search_key string, year int, month int, day int, count bigint"
     if not specs:
         return spark.createDataFrame([], schema)
-    counts = []
-    text_specs = [s for s in specs if s.by == "text"]
-    if text_specs:
-        hits = _literal_hits(
-            spread(tweets.select("date", "text")), text_specs, lambda s: _spec_condition(s.by, s.query, s.start, s.end), per_pass, day_parts()
-        )
-        counts.append(_union(hits).groupBy("search_key", "year", "month", "day").agg(F.count(F.lit(1)).alias("count")))
-    for kind in ("user", "retweets"):
-        kind_specs = [s for s in specs if s.by == kind]
-        if not kind_specs:
+    pattern_ids = {p: i for i, p in enumerate(sorted({(s.by, s.query) for s in specs}))}
+    timed = sorted({pattern_ids[(s.by, s.query)] for s in specs if s.start is not None or s.end is not None})
+    arguments = spark.createDataFrame(
+        [(s.search_key, pattern_ids[(s.by, s.query)], s.start, s.end) for s in specs],
+        "search_key string, match_id int, start string, end string",
+    ).select(
+        "search_key", "match_id", F.col("start").cast("timestamp").alias("start"), F.col("end").cast("timestamp").alias("end")
+    )
+    hits = []
+    for kind in ("text", "user", "retweets"):
+        patterns = [(i, by, query) for (by, query), i in pattern_ids.items() if by == kind]
+        if not patterns:
             continue
-        values = tweets.select(kind).where(F.col(kind).isNotNull()).distinct()
-        pairs = _union(_literal_hits(values, kind_specs, lambda s: _value_condition(s.by, s.query), per_pass, [kind]))
-        ranges = spark.createDataFrame(
-            [(s.search_key, s.start, s.end) for s in kind_specs], "search_key string, start string, end string"
-        ).select("search_key", F.col("start").cast("timestamp").alias("start"), F.col("end").cast("timestamp").alias("end"))
-        joined = tweets.select(kind, "date").join(pairs, kind).join(F.broadcast(ranges), "search_key")
-        in_window = (F.col("start").isNull() | (F.col("date") >= F.col("start"))) & (
-            F.col("end").isNull() | (F.col("date") <= F.col("end"))
-        )
-        counts.append(
-            joined.where(in_window)
-            .groupBy("search_key", *day_parts())
-            .agg(F.count(F.lit(1)).alias("count"))
-        )
-    return _union(counts)
+        if kind == "text":
+            hits.append(_matched_ids(spread(tweets.select("date", "text")), patterns, per_pass, ["date"]))
+        else:
+            values = tweets.select(kind).where(F.col(kind).isNotNull()).distinct()
+            pairs = _matched_ids(values, patterns, per_pass, [kind])
+            hits.append(tweets.select(kind, "date").join(pairs, kind).select("date", "match_id"))
+    at = F.when(F.col("match_id").isin(timed), F.col("date")) if timed else F.lit(None).cast("timestamp")
+    per_day = (
+        _union(hits)
+        .groupBy("match_id", *day_parts(), at.alias("at"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    in_window = (F.col("start").isNull() | (F.col("at") >= F.col("start"))) & (
+        F.col("end").isNull() | (F.col("at") <= F.col("end"))
+    )
+    return (
+        per_day.join(F.broadcast(arguments), "match_id")
+        .where(in_window)
+        .groupBy("search_key", "year", "month", "day")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def replay_requests(validated: DataFrame, tweets: DataFrame) -> DataFrame:
