@@ -98,7 +98,7 @@ def top_users_by_day(tweets: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
 
 def top_users_in_range(tweets: DataFrame, start, end, k: int = LEADERBOARD_SIZE) -> DataFrame:
     """The leaderboard of tweets dated within an inclusive range."""
-    cond = in_range(start, end)
+    cond = in_range(start, end, day_column="event_day" if "event_day" in tweets.columns else None)
     scoped = tweets.where(F.col("date").isNotNull())
     return top_users(scoped if cond is None else scoped.where(cond), k)
 

@@ -46,20 +46,31 @@ def retweet_count(query) -> int:
     return value
 
 
-def in_range(start=None, end=None, column: str = "date") -> Column | None:
-    """Inclusive range condition on a timestamp column; a bare date is its midnight."""
+def in_range(start=None, end=None, column: str = "date", day_column: str | None = None) -> Column | None:
+    """Inclusive range condition on a timestamp column; a bare date is its midnight.
+
+    With ``day_column`` (the store's ``event_day`` partition column) the
+    matching day bounds are added as well, so the scan skips whole day
+    folders instead of only row groups.
+    """
     cond = None
     if start is not None:
-        to_instant(start)
         cond = F.col(column) >= instant_literal(start)
+        if day_column:
+            cond = cond & (F.col(day_column) >= F.lit(to_instant(start).date()))
     if end is not None:
-        to_instant(end)
         upper = F.col(column) <= instant_literal(end)
+        if day_column:
+            upper = upper & (F.col(day_column) <= F.lit(to_instant(end).date()))
         cond = upper if cond is None else cond & upper
     return cond
 
 
-def search_condition(spark: SparkSession, by, query, start=None, end=None) -> Column:
+def _day_column(tweets: DataFrame) -> str | None:
+    return "event_day" if "event_day" in tweets.columns else None
+
+
+def search_condition(spark: SparkSession, by, query, start=None, end=None, day_column: str | None = None) -> Column:
     """The row condition of a search; invalid arguments raise ``ValueError``."""
     kind = search_kind(by)
     if kind == "retweets":
@@ -69,7 +80,7 @@ def search_condition(spark: SparkSession, by, query, start=None, end=None) -> Co
             raise ValueError(f"a {kind} search needs a pattern string, got {query!r}")
         validate_pattern(spark, query)
         cond = matches(kind, query)
-    rng = in_range(start, end)
+    rng = in_range(start, end, day_column=day_column)
     return cond if rng is None else cond & rng
 
 
@@ -90,7 +101,7 @@ def filter_retweets(tweets: DataFrame, n) -> DataFrame:
 
 def filter_date_range(tweets: DataFrame, start=None, end=None) -> DataFrame:
     """Tweets dated within ``[start, end]``; a null date never matches."""
-    cond = in_range(start, end)
+    cond = in_range(start, end, day_column=_day_column(tweets))
     return tweets if cond is None else tweets.where(cond)
 
 
@@ -111,11 +122,12 @@ def count_by_day(tweets: DataFrame) -> DataFrame:
 
 def search_trend(tweets: DataFrame, by, query, start=None, end=None) -> DataFrame:
     """Daily counts of the tweets a search matches."""
-    return count_by_day(tweets.where(search_condition(tweets.sparkSession, by, query, start, end)))
+    cond = search_condition(tweets.sparkSession, by, query, start, end, _day_column(tweets))
+    return count_by_day(tweets.where(cond))
 
 
 def combined_condition(spark: SparkSession, text_pattern=None, user_pattern=None, retweets=None,
-                       start=None, end=None) -> Column:
+                       start=None, end=None, day_column: str | None = None) -> Column:
     """All given search conditions together; no condition at all matches every row."""
     conds = []
     if text_pattern is not None:
@@ -124,7 +136,7 @@ def combined_condition(spark: SparkSession, text_pattern=None, user_pattern=None
         conds.append(search_condition(spark, "user", user_pattern))
     if retweets is not None:
         conds.append(search_condition(spark, "retweets", retweets))
-    rng = in_range(start, end)
+    rng = in_range(start, end, day_column=day_column)
     if rng is not None:
         conds.append(rng)
     cond = F.lit(True)
@@ -136,7 +148,8 @@ def combined_condition(spark: SparkSession, text_pattern=None, user_pattern=None
 def search_combined(tweets: DataFrame, text_pattern=None, user_pattern=None, retweets=None,
                     start=None, end=None) -> DataFrame:
     """Daily counts of the tweets matching every given condition."""
-    cond = combined_condition(tweets.sparkSession, text_pattern, user_pattern, retweets, start, end)
+    cond = combined_condition(tweets.sparkSession, text_pattern, user_pattern, retweets, start, end,
+                              _day_column(tweets))
     return count_by_day(tweets.where(cond))
 
 

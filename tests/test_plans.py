@@ -31,3 +31,22 @@ def test_search_path_has_no_python(spark, sf01):
     for df in (store.search_trend(spark, sf01), store.filter_user(spark, sf01), history.all_tweets(spark, sf01)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_date_range_on_the_day_store_prunes_partitions(spark, sf001):
+    from chirpflow.operators import search
+    from chirpflow.plans import ingest
+
+    stored = ingest.store_day_layout(spark, sf001)
+    filtered = search.filter_date_range(stored, "2011-04-01T12:00:00", "2011-04-03")
+    plan = _plan(filtered)
+    assert "PartitionFilters: [isnotnull(event_day" in plan
+    assert "event_day#" in plan and ">= 2011-04-01" in plan
+    dates = {r.date.date().isoformat() for r in filtered.collect()}
+    assert dates and min(dates) >= "2011-04-01" and max(dates) <= "2011-04-03"
+    from chirpflow.sources.tables import read_store
+
+    expected = search.filter_date_range(read_store(spark, sf001), "2011-04-01T12:00:00", "2011-04-03").count()
+    assert filtered.count() == expected
+    trend = search.search_trend(stored, "user", "a", "2011-04-01", "2011-04-02")
+    assert "PartitionFilters: [isnotnull(event_day" in _plan(trend)
