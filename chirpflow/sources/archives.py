@@ -159,3 +159,16 @@ def scan_csv_files(files: DataFrame) -> DataFrame:
     """One row per CSV record of each landed file (``path``, ``content`` rows)."""
     _ship_with_tasks()
     return files.select("path", "content").mapInArrow(_file_records, RECORD_SCHEMA)
+
+
+def read_csv_archives(spark, path: str, glob: str = "*.csv", recursive: bool = True) -> DataFrame:
+    """Raw records of every CSV archive file under a folder (batch).
+
+    Files are read whole by the binary-file source (one task per file, so
+    quoted newlines never straddle a split) and cut into records in the
+    Python workers; parse them with ``chirpflow.operators.archive.parse_fields``.
+    """
+    reader = spark.read.format("binaryFile").option("pathGlobFilter", glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return scan_csv_files(reader.load(path))

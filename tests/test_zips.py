@@ -57,3 +57,19 @@ def test_zip_ingest_accepts_like_records(spark, sf001):
     stored = ingest.zip_archive_ingest(spark, sf001)
     assert stored.count() > 0
     assert stored.where("event_day IS NULL OR id IS NULL OR retweets NOT BETWEEN 0 AND 9").count() == 0
+
+
+def test_csv_archive_folder_round_trip(spark, scratch):
+    from chirpflow.operators.archive import parse_fields
+    from chirpflow.sources.archives import read_csv_archives
+
+    # Made-up records: quoting, an embedded newline, a blank record, a short record.
+    records = ['"0","1","Tue Apr 07 23:30:00 PDT 2009","q","ann","a, ""b"""', "", '"4","2","x","q","bo","two\nlines"', '"0","3"']
+    with open(f"{scratch}/part.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\r\n".join(records) + "\r\n")
+    with open(f"{scratch}/notes.txt", "w") as f:
+        f.write("ignored\n")
+    got = parse_fields(read_csv_archives(spark, scratch)).orderBy("record_no").collect()
+    assert [r.record for r in got] == records
+    assert [r.n_fields for r in got] == [6, 0, 6, 2]
+    assert got[0].text == 'a, "b"' and got[2].text == "two\nlines"
