@@ -97,10 +97,21 @@ def encode_value() -> Column:
     return F.to_json(payload, {"ignoreNullFields": "false"})
 
 
-def late_messages(messages: DataFrame, lag_seconds: int = 86400) -> DataFrame:
-    """Messages dated more than ``lag_seconds`` before the newest date seen earlier in their partition."""
-    decoded = decode_messages(messages, keep=["topic", "partition", "offset"]).select(
-        "topic", "partition", "offset", "id", "date", F.unix_micros("date").alias("_micros")
+def message_times(messages: DataFrame) -> DataFrame:
+    """The position, id and decoded date of each message: what lateness needs."""
+    return decode_messages(messages, keep=["topic", "partition", "offset"]).select(
+        "topic", "partition", "offset", "id", "date"
+    )
+
+
+def late_messages(messages: DataFrame, lag_seconds: int = 86400, times: DataFrame | None = None) -> DataFrame:
+    """Messages dated more than ``lag_seconds`` before the newest date seen earlier in their partition.
+
+    ``times`` may give ``message_times(messages)`` already materialised, so
+    the two passes of the blocked scan do not decode every message twice.
+    """
+    decoded = (times if times is not None else message_times(messages)).withColumn(
+        "_micros", F.unix_micros("date")
     )
     seen = prior_max(decoded, ["topic", "partition"], "offset", "_micros", "_newest")
     behind = F.col("_newest") - F.col("_micros")

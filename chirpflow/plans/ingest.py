@@ -119,9 +119,16 @@ def message_decode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_messages(spark: SparkSession, tables_dir: str, lag_seconds: int = 86400) -> DataFrame:
-    """Messages dated well before the newest date seen earlier in their partition."""
+    """Messages dated well before the newest date seen earlier in their partition.
+
+    The decoded positions and dates are written once to a narrow staging
+    table, which both passes of the blocked scan then read.
+    """
     configure_session(spark)
-    return messages.late_messages(read_messages(spark, tables_dir), lag_seconds)
+    run = new_run_dir(spark, "late_messages")
+    source = read_messages(spark, tables_dir)
+    store_io.write_table(messages.message_times(spread(source)), f"{run}/times")
+    return messages.late_messages(source, lag_seconds, times=spark.read.parquet(f"{run}/times"))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
