@@ -37,6 +37,16 @@ def field(parsed: Column, key: str) -> Column:
     return F.call_function("try_variant_get", parsed, F.lit(_path(key)), F.lit("variant"))
 
 
+def object_fields(parsed: Column, keys: list[str]) -> Column:
+    """The named keys of a JSON object as a struct of VARIANT values, in one lookup.
+
+    Key names match exactly (case-sensitive); a missing key gives a null
+    field.  The struct itself is null when the value is not an object.
+    """
+    struct_type = "struct<" + ", ".join(f"`{k}`: variant" for k in keys) + ">"
+    return F.call_function("try_variant_get", parsed, F.lit("$"), F.lit(struct_type))
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a VARIANT value as Spark names it (BIGINT, STRING, ...)."""
     return F.call_function("schema_of_variant", value)

@@ -31,17 +31,21 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: list[st
     the decoded text as ``value_text``.
     """
     keep = list(keep or [])
-    staged = messages.select(*keep, utf8_text(F.col(value_col)).alias("_text")).withColumn(
-        "_json", J.parse(F.col("_text"))
+    text = utf8_text(F.col(value_col)).alias("_text")
+    staged = messages.select(*keep, text).withColumn(
+        "_fields", J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS)
     )
-    obj = J.is_object(F.col("_text"), F.col("_json"))
-    v = F.col("_json")
+    obj = F.col("_fields").isNotNull()
+
+    def key(name: str) -> Column:
+        return F.col("_fields")[name]
+
     fields = {
-        "id": F.when(obj, J.as_long(J.field(v, "id"))),
-        "date": parse_wire_date(F.when(obj, J.as_string(J.field(v, "date")))),
-        "user": F.when(obj, J.as_string(J.field(v, "user"))),
-        "text": F.when(obj, J.as_string(J.field(v, "text"))),
-        "retweets": F.when(obj, J.as_int(J.field(v, "retweets"))),
+        "id": J.as_long(key("id")),
+        "date": parse_wire_date(J.as_string(key("date"))),
+        "user": J.as_string(key("user")),
+        "text": J.as_string(key("text")),
+        "retweets": J.as_int(key("retweets")),
     }
     decoded = staged.select(*keep, "_text", obj.alias("_object"), *[c.alias(n) for n, c in fields.items()])
     out = [*keep, *TWEET_FIELDS]
