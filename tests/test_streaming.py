@@ -20,11 +20,13 @@ from tests.helpers import rows
 
 
 def _message(offset, user, day, text="good"):
+    """A made-up tweet message for the tests."""
     body = {"id": offset, "date": f"2009-04-{day:02d}T10:00:00", "user": user, "text": text, "retweets": 1}
     return ("tweets", 0, offset, dt.datetime(2026, 1, 1, 0, 0, offset), 0, None, json.dumps(body).encode())
 
 
 def _store_row(i, user, day):
+    """A made-up stored tweet for the tests."""
     return (f"h{i}", i, dt.datetime(2009, 4, day, 9, 0, 0), user, "good", 2)
 
 
@@ -139,6 +141,7 @@ def test_live_jobs_on_tables(spark, sf001):
 def test_relay_keeps_latest_across_restarts(spark, scratch):
     feed = Feed(spark, scratch)
 
+    # Made-up snapshots: one readable, one truncated, one empty, one with a string count.
     def snap(off, ts, value):
         return ("top", 0, off, dt.datetime(2026, 1, 1, 0, 0, ts), 0, None, value)
 

@@ -34,6 +34,7 @@ def test_scan_matches_python(spark, odd_dir, sf01):
 
 
 def test_other_members_and_missing_members(spark):
+    # A made-up archive without the default member, and bytes that are not a zip.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("README.txt", "not records\n")
@@ -45,6 +46,7 @@ def test_other_members_and_missing_members(spark):
 
 
 def test_record_splitting_rules():
+    # Made-up member text: a quoted line end, a blank record, an unterminated quote, invalid UTF-8.
     text = b'"a","x\r\ny"\r\n"b","c"\n\n"d","unterminated\nlast'
     assert list(iter_records(iter_lines(io.BytesIO(text), read_bytes=3))) == [
         '"a","x\r\ny"', '"b","c"', "", '"d","unterminated\nlast'
