@@ -22,7 +22,7 @@ SEARCHES_PER_PASS = 12
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
+def validate_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Check each request body and turn good ones into typed search arguments.
 
     A body must be a JSON object whose ``queryType`` is 1, 2 or 3 (a number,
@@ -31,7 +31,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     whose optional ``dateRange`` is an object with ISO ``startDate`` and
     ``endDate``.  The first failed check gives ``reason``; ``by``, ``query``,
     ``start`` and ``end`` are null for refused requests.  A JSON null range
-    counts as no range.
+    counts as no range.  ``keep`` names input columns to carry along, so
+    callers never need to join the result back to the log.
     """
     staged = requests.withColumn("_json", J.parse(F.col("body")))
     v = F.col("_json")
@@ -70,6 +71,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     valid = F.col("reason").isNull()
     return checked.select(
         "request_id",
+        *(keep or []),
         valid.alias("valid"),
         "reason",
         F.when(valid, F.col("_by")).alias("by"),
@@ -79,16 +81,14 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def popular_searches(requests: DataFrame, validated: DataFrame) -> DataFrame:
+def popular_searches(requests: DataFrame) -> DataFrame:
     """Valid searches ranked by requests, with distinct clients and first/last time.
 
     A search is ``(by, query)``; ranges are ignored.  Requests are grouped
     per client first, so a client polling the same search many times is
     collapsed map-side.
     """
-    good = validated.where("valid").select("request_id", "by", "query").join(
-        requests.select("request_id", "client", "received_at"), "request_id"
-    )
+    good = validate_requests(requests, keep=["client", "received_at"]).where("valid")
     per_client = good.groupBy("by", "query", "client").agg(
         F.count(F.lit(1)).alias("_n"), F.min("received_at").alias("_first"), F.max("received_at").alias("_last")
     )

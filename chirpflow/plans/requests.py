@@ -18,17 +18,17 @@ def search_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame
     configure_session(spark)
     run = new_run_dir(spark, "search_request_validation")
     requests = read_search_requests(spark, tables_dir)
-    write_table(req.validate_requests(requests), f"{run}/validated")
-    validated = spark.read.parquet(f"{run}/validated")
-    write_table(validated.where("NOT valid").join(requests, "request_id"), f"{run}/quarantine")
-    return validated
+    write_table(req.validate_requests(requests, keep=["received_at", "client", "body"]), f"{run}/checked")
+    checked = spark.read.parquet(f"{run}/checked")
+    write_table(checked.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
+                f"{run}/quarantine")
+    return checked.select("request_id", "valid", "reason", "by", "query", "start", "end")
 
 
 def popular_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The searches asked for most, with distinct clients and first/last time."""
     configure_session(spark)
-    requests = read_search_requests(spark, tables_dir)
-    return req.popular_searches(requests, req.validate_requests(requests))
+    return req.popular_searches(read_search_requests(spark, tables_dir))
 
 
 def search_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,10 @@ def live_request_answers(requests: DataFrame, tweets: DataFrame, answers_path: s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(validate_requests(batch).join(batch, "request_id"), staging_path, batch_id)
+        write_batch(validate_requests(batch, keep=["received_at", "client", "body"]), staging_path, batch_id)
         staged = spark.read.parquet(f"{staging_path}/batch_id={batch_id}")
-        write_batch(staged.where("NOT valid").drop("by", "query", "start", "end"), quarantine_path, batch_id)
+        write_batch(staged.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
+                    quarantine_path, batch_id)
         write_batch(replay_requests(staged, tweets), answers_path, batch_id)
 
     writer = requests.writeStream.foreachBatch(publish)
