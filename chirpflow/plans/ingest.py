@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,15 +49,16 @@ def accepted_archive_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_validated(validated: DataFrame, store_path: str, rejects_path: str, source_col: str) -> None:
     """Append accepted records to the store and write the rejects table.
 
-    The validated records are written once to a staging table, so the
-    parse and checks run once for both outputs and the lineage to the raw
-    input is cut before the two writes.
+    The validated records are persisted for the two writes, so the parse
+    and checks run once; blocks lost with an executor are recomputed from
+    the input.
     """
-    staging = f"{rejects_path.rstrip('/')}_staging"
-    store_io.write_table(validated, staging)
-    staged = validated.sparkSession.read.parquet(staging)
-    store_io.append_store(archive.shape_tweets(staged), store_path)
-    store_io.write_table(archive.rejects(staged, source_col), rejects_path)
+    validated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        store_io.append_store(archive.shape_tweets(validated), store_path)
+        store_io.write_table(archive.rejects(validated, source_col), rejects_path)
+    finally:
+        validated.unpersist()
 
 
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,12 +99,12 @@ def archive_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "archive_publish")
     validated = archive.validate_records(_parsed_records(spark, tables_dir))
-    staging = f"{run}/validated"
-    store_io.write_table(validated, staging)
-    staged = spark.read.parquet(staging)
-    values = archive.shape_tweets(staged).select(messages.encode_value().alias("value"))
-    publish(values, f"{run}/topic")
-    store_io.write_table(archive.rejects(staged), f"{run}/rejects")
+    validated.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish(archive.shape_tweets(validated).select(messages.encode_value().alias("value")), f"{run}/topic")
+        store_io.write_table(archive.rejects(validated), f"{run}/rejects")
+    finally:
+        validated.unpersist()
     return spark.read.text(f"{run}/topic")
 
 

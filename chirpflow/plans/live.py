@@ -90,8 +90,7 @@ def live_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "live_request_answers")
     stream = stream_table(spark, tables_dir, NAMES["requests"], SEARCH_REQUEST)
     query = requests.live_request_answers(
-        stream, read_store(spark, tables_dir), f"{run}/answers", f"{run}/quarantine", f"{run}/staging",
-        f"{run}/checkpoint",
+        stream, read_store(spark, tables_dir), f"{run}/answers", f"{run}/quarantine", f"{run}/checkpoint",
     )
     run_to_end(query)
     answers = read_batches(spark, f"{run}/answers", "request_id bigint, year int, month int, day int, count bigint")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,23 +24,24 @@ def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     return reader.load(landing_dir)
 
 
-def live_archive_ingest(files: DataFrame, store_path: str, rejects_path: str, staging_path: str, checkpoint: str,
+def live_archive_ingest(files: DataFrame, store_path: str, rejects_path: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Validate each landed file's records once; accepted rows to the store, rejects to their table.
 
     The checkpoint records which files were taken.  Each batch is validated
-    once into a batch-keyed staging table, then both outputs are written
-    from it keyed by the batch id, so a retried batch replaces its own rows.
-    The store stays partitioned by ``event_day`` first.
+    once (persisted for its two writes), and both outputs are keyed by the
+    batch id, so a retried batch replaces its own rows.  The store stays
+    partitioned by ``event_day`` first.
     """
     validated = validate_records(parse_fields(scan_csv_files(files)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(batch, staging_path, batch_id)
-        staged = spark.read.parquet(f"{staging_path}/batch_id={batch_id}")
-        write_batch(balanced_by_day(shape_tweets(staged)), store_path, batch_id, [STORE_PARTITION])
-        write_batch(rejects(staged, "path"), rejects_path, batch_id)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(balanced_by_day(shape_tweets(batch)), store_path, batch_id, [STORE_PARTITION])
+            write_batch(rejects(batch, "path"), rejects_path, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = validated.writeStream.foreachBatch(publish)
     return start(writer, checkpoint, trigger)

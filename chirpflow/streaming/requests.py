@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +11,7 @@ from chirpflow.streaming.batches import start, write_batch
 
 
 def live_request_answers(requests: DataFrame, tweets: DataFrame, answers_path: str, quarantine_path: str,
-                         staging_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Validate each new request and answer the valid ones over the (static) stored tweets.
 
     Refused requests go to a quarantine with their reason.  Outputs are
@@ -19,12 +20,14 @@ def live_request_answers(requests: DataFrame, tweets: DataFrame, answers_path: s
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(validate_requests(batch, keep=["received_at", "client", "body"]), staging_path, batch_id)
-        staged = spark.read.parquet(f"{staging_path}/batch_id={batch_id}")
-        write_batch(staged.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
-                    quarantine_path, batch_id)
-        write_batch(replay_requests(staged, tweets), answers_path, batch_id)
+        checked = validate_requests(batch, keep=["received_at", "client", "body"])
+        checked.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_batch(checked.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
+                        quarantine_path, batch_id)
+            write_batch(replay_requests(checked, tweets), answers_path, batch_id)
+        finally:
+            checked.unpersist()
 
     writer = requests.writeStream.foreachBatch(publish)
     return start(writer, checkpoint, trigger)
