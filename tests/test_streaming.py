@@ -156,3 +156,14 @@ def test_relay_keeps_latest_across_restarts(spark, scratch):
     assert step() == [0]
     feed.add("snaps", [snap(3, 5, b'[{"user":"b","count":"7"}]')], MESSAGE)
     assert step() == [3]
+
+
+def test_console_preview_runs(spark, sf001, scratch):
+    from chirpflow.operators.leaderboard import count_by_user
+    from chirpflow.streaming.preview import console_preview
+
+    from chirpflow.sources.tables import stream_table
+
+    stream = stream_table(spark, sf001, "tweet_messages", MESSAGE)
+    run_to_end(console_preview(decode_messages(stream), f"{scratch}/ck1", rows=3))
+    run_to_end(console_preview(count_by_user(decode_messages(stream)), f"{scratch}/ck2", rows=3, complete=True))
