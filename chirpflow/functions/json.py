@@ -18,14 +18,23 @@ def parse(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
+def ends_with(text: Column, closer: str) -> Column:
+    """True when the text ends with ``closer`` (then only JSON whitespace).
+
+    ``try_parse_json`` accepts trailing characters after a complete value;
+    JSON does not, so a value must also end where its object or array ends.
+    """
+    return text.rlike("\\" + closer + r"[ \t\n\r]*\z")
+
+
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when the text parsed and its top-level value is a JSON object."""
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{")
+    """True when the text is exactly one JSON object."""
+    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & ends_with(text, "}")
 
 
 def is_array(text: Column, parsed: Column) -> Column:
-    """True when the text parsed and its top-level value is a JSON array."""
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\[")
+    """True when the text is exactly one JSON array."""
+    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\[") & ends_with(text, "]")
 
 
 def _path(key: str) -> str:

@@ -35,10 +35,10 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: list[st
     staged = messages.select(*keep, text).withColumn(
         "_fields", J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS)
     )
-    obj = F.col("_fields").isNotNull()
+    obj = F.col("_fields").isNotNull() & J.ends_with(F.col("_text"), "}")
 
     def key(name: str) -> Column:
-        return F.col("_fields")[name]
+        return F.when(obj, F.col("_fields")[name])
 
     fields = {
         "id": J.as_long(key("id")),

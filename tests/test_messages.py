@@ -26,6 +26,8 @@ VALUES = [
     b'{"id":9.0,"user":" spaced \\t","text":" keep \\n "}',
     b'{"id":92233720368547758070,"retweets":-1}',
     b"",
+    b'{"id":10,"user":"x"} trailing',
+    b' \n{"id":11,"user":"y"}\r\n',
 ]
 
 

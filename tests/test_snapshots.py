@@ -71,5 +71,7 @@ def test_relay_and_current_agree_on_empty_input(spark):
     empty = spark.createDataFrame([], "topic string, partition int, offset bigint, timestamp timestamp, value binary")
     assert leaderboard.current_snapshot(empty).count() == 0
     # A made-up truncated snapshot.
-    bad = spark.createDataFrame([("t", 0, 0, dt.datetime(2026, 1, 1), b"[{")], empty.schema)
+    bad = spark.createDataFrame(
+        [("t", 0, 0, dt.datetime(2026, 1, 1), b"[{"), ("t", 0, 1, dt.datetime(2026, 1, 2), b'[{"user":"a"}] x')], empty.schema
+    )
     assert leaderboard.current_snapshot(bad).count() == 0
