@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from chirpflow.sources.tables import spread
+
 RECORD_SCHEMA = "path string, record_no bigint, record string"
 _ARROW_SCHEMA = pa.schema([("path", pa.string()), ("record_no", pa.int64()), ("record", pa.string())])
 BATCH_ROWS = 8192
@@ -148,10 +150,7 @@ def scan_zip_members(zips: DataFrame, member: str = "posts.csv") -> DataFrame:
     member contribute nothing.
     """
     _ship_with_tasks()
-    archives = zips.select("path", "content")
-    target = archives.sparkSession.sparkContext.defaultParallelism
-    if archives.rdd.getNumPartitions() < target:
-        archives = archives.repartition(target)
+    archives = spread(zips.select("path", "content"))
     return archives.mapInArrow(_zip_member_records(member), RECORD_SCHEMA)
 
 

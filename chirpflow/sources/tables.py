@@ -81,12 +81,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_fi
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+# Upper bound on the tasks a small input is spread over.
+SPREAD_MAX = 256
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows over the cluster's cores when the input has fewer splits than that.
 
     A large table already has one task per file split, so this is a no-op
     there.  A small table stored as one row group would otherwise run
     CPU-heavy row work (regular expressions, JSON, CSV) in a single task.
+    The spread is capped so a tiny input on a large cluster does not turn
+    into thousands of near-empty tasks.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = partitions or min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_MAX)
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df

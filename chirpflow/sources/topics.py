@@ -2,7 +2,7 @@
 
 Production topics are Kafka (``format="kafka"``, which needs the Spark
 Kafka connector on the classpath); a folder of text or Parquet files is the
-same contract for tests and replays.
+same shape for tests and replays.
 """
 
 from __future__ import annotations
