@@ -2,8 +2,9 @@
 
 A record is split into fields with one regular expression: a field is
 either a double-quoted run (a doubled quote inside stands for one quote,
-commas and newlines are kept) possibly followed by stray characters, or an
-unquoted run up to the next comma.  The quantifiers are possessive so long
+commas and newlines are kept) possibly followed by stray characters, a
+quoted run left open to the end of the record, or an unquoted run up to
+the next comma.  The quantifiers are possessive so long
 quoted texts do not grow the regex engine's stack.
 """
 
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+)'
+FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"[^,]*+|"[^"]*+(?:""[^"]*+)*+\z|[^,]*+)'
 QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
+OPEN_QUOTED_PATTERN = r'(?s)^"(.*)\z'
 
 
 def split_record(record: Column) -> Column:
@@ -23,10 +25,19 @@ def split_record(record: Column) -> Column:
 
 
 def unquote(token: Column) -> Column:
-    """The value of one field token: quotes removed, doubled quotes undone."""
+    """The value of one field token: quotes removed, doubled quotes undone.
+
+    A quoted field still open at the end of the record keeps everything
+    after its opening quote, as a CSV reader does at the end of its input.
+    """
     quoted = F.regexp_replace(F.regexp_extract(token, QUOTED_PATTERN, 1), '""', '"')
     rest = F.regexp_extract(token, QUOTED_PATTERN, 2)
-    return F.when(token.rlike(QUOTED_PATTERN), F.concat(quoted, rest)).otherwise(token)
+    still_open = F.regexp_replace(F.regexp_extract(token, OPEN_QUOTED_PATTERN, 1), '""', '"')
+    return (
+        F.when(token.rlike(QUOTED_PATTERN), F.concat(quoted, rest))
+        .when(token.startswith('"'), still_open)
+        .otherwise(token)
+    )
 
 
 def field_values(record: Column) -> Column:

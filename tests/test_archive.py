@@ -113,3 +113,25 @@ def test_synthetic_retweets_depend_only_on_id(spark, sf001):
     assert a.join(b, "id").where("retweets != again").count() == 0
     spread = {r.retweets for r in a.collect()}
     assert spread == set(range(10))
+
+
+def test_random_records_split_like_python_csv(spark):
+    import random
+
+    rng = random.Random(7)
+    pieces = ['"', ",", "a", "b", " ", "\n", '""', "é", "\t"]
+    records = sorted({"".join(rng.choice(pieces) for _ in range(rng.randint(0, 14))) for _ in range(3000)})
+    df = spark.createDataFrame([("f", i, r) for i, r in enumerate(records)], "source_file string, record_no bigint, record string")
+    got = {r.record_no: r for r in archive.parse_fields(df).collect()}
+    compared = 0
+    for i, record in enumerate(records):
+        rows = list(csv.reader(io.StringIO(record, newline="")))
+        # A record never ends in an unquoted line end: the readers cut records there.
+        if len(rows) > 1 or record.endswith("\n"):
+            continue
+        expected = rows[0] if rows else []
+        row = got[i]
+        assert row.n_fields == len(expected), record
+        assert [row.c0, row.id, row.date, row.c3, row.user, row.text] == (expected + [None] * 6)[:6], record
+        compared += 1
+    assert compared > 1000
