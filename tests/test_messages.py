@@ -94,3 +94,30 @@ def test_late_messages_across_blocks(spark):
     df = spark.createDataFrame(data, "topic string, partition int, offset bigint, v double")
     got = {r.offset: r.m for r in prior_max(df, ["topic", "partition"], "offset", "v", "m", block=3).collect()}
     assert got == {0: None, 1: 5, 2: 5, 3: 9, 4: 9, 5: 9, 6: 10, 7: 10, 8: 10, 9: 11}
+
+
+def test_random_values_decode_like_python(spark):
+    import json
+    import random
+
+    rng = random.Random(11)
+    keys = ["id", "date", "user", "text", "retweets", "ID", "extra"]
+    samples = [
+        5, -3, 2**31, 2**63, -(2**63), 1.5, 3.0, 1e3, "7", "2011-03-20T08:55:17", "2011-02-30T00:00:00",
+        "2011-03-20T08:55:17Z", " x ", "", None, True, [1], {"a": 1}, "é\\u0000",
+    ]
+    values = []
+    for _ in range(1500):
+        obj = {k: rng.choice(samples) for k in rng.sample(keys, rng.randint(0, len(keys)))}
+        text = json.dumps(obj, ensure_ascii=rng.random() < 0.5)
+        if rng.random() < 0.1:
+            text = text[: rng.randint(0, len(text))]
+        if rng.random() < 0.05:
+            text = json.dumps(list(obj.values()))
+        values.append(text.encode())
+    data = [("t", 0, i, dt.datetime(2026, 1, 1), v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(data, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    got = {r.offset: (r.id, r.date, r.user, r.text, r.retweets) for r in
+           messages.decode_messages(df, keep=["offset"]).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == bruteforce.decode(v)[1:], v
