@@ -18,9 +18,8 @@ def search_regex(pattern: str) -> str:
 
 def matches(column: Column | str, pattern: str) -> Column:
     """True where the column contains a match of the search pattern; null stays null."""
-    return F.col(column).rlike(search_regex(pattern)) if isinstance(column, str) else column.rlike(
-        search_regex(pattern)
-    )
+    target = F.col(column) if isinstance(column, str) else column
+    return target.rlike(search_regex(pattern))
 
 
 def is_valid_regex(pattern: Column) -> Column:
