@@ -167,3 +167,37 @@ def test_console_preview_runs(spark, sf001, scratch):
     stream = stream_table(spark, sf001, "tweet_messages", MESSAGE)
     run_to_end(console_preview(decode_messages(stream), f"{scratch}/ck1", rows=3))
     run_to_end(console_preview(count_by_user(decode_messages(stream)), f"{scratch}/ck2", rows=3, complete=True))
+
+
+def test_retried_batches_replace_their_own_rows(spark, scratch):
+    from chirpflow.streaming.batches import read_batches, write_batch
+
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "user string, count bigint")
+    write_batch(first, f"{scratch}/out", 0)
+    write_batch(first, f"{scratch}/out", 1)
+    write_batch(first.limit(1), f"{scratch}/out", 1)
+    got = read_batches(spark, f"{scratch}/out", "user string, count bigint")
+    assert got.where("batch_id = 0").count() == 2
+    assert got.where("batch_id = 1").count() == 1
+    empty = read_batches(spark, f"{scratch}/missing", "user string, count bigint")
+    assert empty.count() == 0 and empty.columns == ["user", "count", "batch_id"]
+
+
+def test_leaderboard_recovers_when_a_batch_is_retried(spark, scratch):
+    """A batch that published and then failed before its commit is run again with the same candidates."""
+    feed = Feed(spark, scratch)
+    feed.add("history", [_store_row(i, "ann", 6) for i in range(2)], STORE_EXPORT)
+    feed.add("messages", [_message(1, "bob", 7), _message(2, "bob", 7), _message(3, "bob", 8)], MESSAGE)
+    tweets = live_board.history_and_messages(feed.stream("history", STORE_EXPORT), feed.stream("messages", MESSAGE))
+    run_to_end(live_board.live_leaderboard(tweets, f"{scratch}/snapshots", f"{scratch}/ck", 20))
+    published = spark.read.parquet(f"{scratch}/snapshots").collect()
+    # Publishing the same batch again must leave one snapshot per batch with the same value.
+    last = max(published, key=lambda r: r.batch_id)
+    from chirpflow.streaming.batches import write_batch
+
+    write_batch(spark.createDataFrame([(last.value,)], "value string"), f"{scratch}/snapshots", last.batch_id)
+    again = spark.read.parquet(f"{scratch}/snapshots").collect()
+    assert sorted((r.batch_id, r.value) for r in again) == sorted((r.batch_id, r.value) for r in published)
+    assert json.loads(live_board.latest_snapshot(spark, f"{scratch}/snapshots").collect()[0].value) == [
+        {"user": "bob", "count": 3}, {"user": "ann", "count": 2}
+    ]
