@@ -58,18 +58,29 @@ def test_live_leaderboard_steps_with_restarts(spark, scratch):
     feed.add("messages", [], MESSAGE)
 
     def step():
-        tweets = live_board.history_and_messages(feed.stream("history", STORE_EXPORT), feed.stream("messages", MESSAGE))
-        run_to_end(live_board.live_leaderboard(tweets, f"{scratch}/snapshots", f"{scratch}/ck", 20))
+        def tweets():
+            return live_board.history_and_messages(
+                feed.stream("history", STORE_EXPORT), feed.stream("messages", MESSAGE)
+            )
+
+        run_to_end(live_board.live_leaderboard(tweets(), f"{scratch}/snapshots", f"{scratch}/ck", 20))
+        run_to_end(trend.live_search_trend(tweets(), "text", "good", f"{scratch}/trend", f"{scratch}/ck2"))
+        run_to_end(ingest.message_ingest(feed.stream("messages", MESSAGE), f"{scratch}/store", f"{scratch}/ck3"))
         got = live_board.latest_snapshot(spark, f"{scratch}/snapshots").collect()
-        return json.loads(got[0].value) if got else None
+        days = {r.day: r["count"] for r in trend.current_trend(spark, f"{scratch}/trend").collect()}
+        stored = spark.read.parquet(f"{scratch}/store").count() if step.ran else 0
+        step.ran = True
+        return (json.loads(got[0].value) if got else None), days, 3 + stored
 
-    assert step() == [{"user": "ann", "count": 3}]
+    step.ran = False
+    assert step() == ([{"user": "ann", "count": 3}], {6: 3}, 3)
     feed.add("messages", [_message(1, "bob", 7), _message(2, "bob", 7)], MESSAGE)
-    assert step() == [{"user": "ann", "count": 3}, {"user": "bob", "count": 2}]
+    assert step() == ([{"user": "ann", "count": 3}, {"user": "bob", "count": 2}], {6: 3, 7: 2}, 5)
     feed.add("messages", [_message(3, "bob", 8), _message(4, "bob", 1)], MESSAGE)
-    assert step() == [{"user": "bob", "count": 4}, {"user": "ann", "count": 3}]
+    final = ([{"user": "bob", "count": 4}, {"user": "ann", "count": 3}], {1: 1, 6: 3, 7: 2, 8: 1}, 7)
+    assert step() == final
     published = spark.read.parquet(f"{scratch}/snapshots").count()
-    assert step() == [{"user": "bob", "count": 4}, {"user": "ann", "count": 3}]
+    assert step() == final
     assert spark.read.parquet(f"{scratch}/snapshots").count() == published
 
 
