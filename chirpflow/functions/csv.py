@@ -14,8 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIELD_PATTERN = r'(?s),("[^"]*+(?:""[^"]*+)*+"[^,]*+|"[^"]*+(?:""[^"]*+)*+\z|[^,]*+)'
-QUOTED_PATTERN = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)\z'
-OPEN_QUOTED_PATTERN = r'(?s)^"(.*)\z'
+QUOTED_SPAN = r'^"[^"]*+(?:""[^"]*+)*+"'
 
 
 def split_record(record: Column) -> Column:
@@ -27,16 +26,24 @@ def split_record(record: Column) -> Column:
 def unquote(token: Column) -> Column:
     """The value of one field token: quotes removed, doubled quotes undone.
 
-    A quoted field still open at the end of the record keeps everything
-    after its opening quote, as a CSV reader does at the end of its input.
+    The common token, quoted with no quote inside, is cut without a regular
+    expression.  Otherwise a quoted token is a closed quoted span plus stray
+    characters kept as they are; one extraction finds the span (empty when
+    there is none) and its length locates the rest.  A quoted field still open at the end of
+    the record keeps everything after its opening quote, as a CSV reader
+    does at the end of its input.
     """
-    quoted = F.regexp_replace(F.regexp_extract(token, QUOTED_PATTERN, 1), '""', '"')
-    rest = F.regexp_extract(token, QUOTED_PATTERN, 2)
-    still_open = F.regexp_replace(F.regexp_extract(token, OPEN_QUOTED_PATTERN, 1), '""', '"')
+    n = F.length(token)
+    span = F.regexp_extract(token, QUOTED_SPAN, 0)
+    size = F.length(span)
+    inner = F.replace(span.substr(F.lit(2), size - 2), F.lit('""'), F.lit('"'))
+    rest = token.substr(size + 1, n)
+    plain = F.locate('"', token, 2) == n
     return (
-        F.when(token.rlike(QUOTED_PATTERN), F.concat(quoted, rest))
-        .when(token.startswith('"'), still_open)
-        .otherwise(token)
+        F.when(~token.startswith('"'), token)
+        .when(plain & (n > 1), token.substr(F.lit(2), n - 2))
+        .when(size > 0, F.concat(inner, rest))
+        .otherwise(F.replace(token.substr(F.lit(2), F.length(token)), F.lit('""'), F.lit('"')))
     )
 
 

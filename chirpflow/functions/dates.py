@@ -33,32 +33,29 @@ def _utc_timestamp(y, mo, d, h, mi, s) -> Column:
 
 
 def parse_archive_date(raw: Column) -> Column:
-    """Archive date string to a UTC wall-clock timestamp, null if it does not parse."""
-    collapsed = F.regexp_replace(raw, r"\s+", " ")
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(collapsed, ARCHIVE_DATE_PATTERN, i)
+    """Archive date string to a UTC wall-clock timestamp, null if it does not parse.
 
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(part(1)))
+    One pattern check, then a split on spaces and colons into weekday,
+    month, day, hour, minute, second, zone and year.
+    """
+    collapsed = F.regexp_replace(raw, r"\s+", " ")
+    parts = F.split(collapsed, "[ :]")
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(parts[1]))
     ts = _utc_timestamp(
-        part(6).cast("int"),
+        parts[7].cast("int"),
         month.cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
+        parts[2].cast("int"),
+        parts[3].cast("int"),
+        parts[4].cast("int"),
+        parts[5].cast("int"),
     )
-    ok = collapsed.rlike(ARCHIVE_DATE_PATTERN) & (month > 0)
-    return F.when(ok, ts)
+    return F.when(collapsed.rlike(ARCHIVE_DATE_PATTERN) & (month > 0), ts)
 
 
 def parse_wire_date(raw: Column) -> Column:
     """Wire date string to a UTC timestamp; only the exact ISO form parses."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(raw, WIRE_DATE_PATTERN, i).cast("int")
-
-    ts = _utc_timestamp(part(1), part(2), part(3), part(4), part(5), part(6))
+    parts = F.split(raw, "[-T:]")
+    ts = _utc_timestamp(*[parts[i].cast("int") for i in range(6)])
     return F.when(raw.rlike(WIRE_DATE_PATTERN), ts)
 
 
