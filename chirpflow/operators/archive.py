@@ -15,13 +15,25 @@ from chirpflow.schemas import RAW_FIELDS
 SHORT_ROW, BAD_DATE, BAD_ID = "short_row", "bad_date", "bad_id"
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add columns through a one-row generator so each expression runs once per row.
+
+    Catalyst pushes a filter below the projection that defines the columns
+    it tests and inlines their expressions, and a filter gets no common
+    subexpression elimination.  Columns produced by a generator cannot be
+    inlined, so a later filter on them stays cheap.
+    """
+    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
+    return df.select("*", F.inline(packed))
+
+
 def parse_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Add the six positional fields ``c0, id, date, c3, user, text`` and ``n_fields``.
 
     Absent fields are null, a quoted empty field is the empty string and
     fields after the sixth are dropped.
     """
-    with_fields = records.withColumn("_fields", field_values(F.col(record_col)))
+    with_fields = computed_once(records, {"_fields": field_values(F.col(record_col))})
     fields = {name: F.get(F.col("_fields"), i) for i, name in enumerate(RAW_FIELDS)}
     fields["n_fields"] = F.size("_fields").cast("int")
     return with_fields.withColumns(fields).drop("_fields")
@@ -45,11 +57,12 @@ def reject_reason(n_fields: Column, date: Column, tweet_id: Column) -> Column:
 
 def validate_records(parsed: DataFrame) -> DataFrame:
     """Add ``tweet_date``, ``tweet_id`` and ``reason`` to parsed records."""
-    checked = parsed.withColumns(
+    checked = computed_once(
+        parsed,
         {
             "tweet_date": F.when(F.col("n_fields") >= 3, parse_archive_date(F.col("date"))),
             "tweet_id": parse_tweet_id(F.col("id")),
-        }
+        },
     )
     return checked.withColumn("reason", reject_reason(F.col("n_fields"), F.col("tweet_date"), F.col("tweet_id")))
 
