@@ -32,14 +32,18 @@ def _utc_timestamp(y, mo, d, h, mi, s) -> Column:
     return F.call_function("try_make_timestamp", y, mo, d, h, mi, s.cast("decimal(16,6)"), F.lit("UTC"))
 
 
-def parse_archive_date(raw: Column) -> Column:
-    """Archive date string to a UTC wall-clock timestamp, null if it does not parse.
+def collapse_whitespace(raw: Column) -> Column:
+    """Each run of whitespace as one space."""
+    return F.regexp_replace(raw, r"\s+", " ")
 
-    One pattern check, then a split on spaces and colons into weekday,
-    month, day, hour, minute, second, zone and year.
-    """
-    collapsed = F.regexp_replace(raw, r"\s+", " ")
-    parts = F.split(collapsed, "[ :]")
+
+def archive_date_parts(collapsed: Column) -> Column:
+    """Weekday, month, day, hour, minute, second, zone and year of a collapsed date string."""
+    return F.split(collapsed, "[ :]")
+
+
+def archive_date_from_parts(ok: Column, parts: Column) -> Column:
+    """The UTC timestamp of split date parts, null unless ``ok`` and a real time."""
     month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(parts[1]))
     ts = _utc_timestamp(
         parts[7].cast("int"),
@@ -49,7 +53,19 @@ def parse_archive_date(raw: Column) -> Column:
         parts[4].cast("int"),
         parts[5].cast("int"),
     )
-    return F.when(collapsed.rlike(ARCHIVE_DATE_PATTERN) & (month > 0), ts)
+    return F.when(ok & (month > 0), ts)
+
+
+def parse_archive_date(raw: Column) -> Column:
+    """Archive date string to a UTC wall-clock timestamp, null if it does not parse.
+
+    One pattern check, then a split on spaces and colons into weekday,
+    month, day, hour, minute, second, zone and year.  Jobs over many
+    records compute the collapsed text and its parts once per row first
+    (see ``chirpflow.operators.archive.validate_records``).
+    """
+    collapsed = collapse_whitespace(raw)
+    return archive_date_from_parts(collapsed.rlike(ARCHIVE_DATE_PATTERN), archive_date_parts(collapsed))
 
 
 def parse_wire_date(raw: Column) -> Column:

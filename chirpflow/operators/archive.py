@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chirpflow.functions.csv import field_values
-from chirpflow.functions.dates import event_day, parse_archive_date
+from chirpflow.functions.dates import (
+    ARCHIVE_DATE_PATTERN,
+    archive_date_from_parts,
+    archive_date_parts,
+    collapse_whitespace,
+    event_day,
+)
 from chirpflow.functions.hashing import synthetic_retweets
 from chirpflow.functions.text import strip_ws
 from chirpflow.schemas import RAW_FIELDS
@@ -55,15 +61,30 @@ def reject_reason(n_fields: Column, date: Column, tweet_id: Column) -> Column:
     )
 
 
+def with_archive_date(df: DataFrame, raw_col: str, out_col: str) -> DataFrame:
+    """Add the parsed archive date of ``raw_col``, computing each step once per row."""
+    collapsed = computed_once(df, {"_collapsed": collapse_whitespace(F.col(raw_col))})
+    parts = computed_once(
+        collapsed,
+        {
+            "_date_ok": F.col("_collapsed").rlike(ARCHIVE_DATE_PATTERN),
+            "_date_parts": archive_date_parts(F.col("_collapsed")),
+        },
+    )
+    dated = parts.withColumn(out_col, archive_date_from_parts(F.col("_date_ok"), F.col("_date_parts")))
+    return dated.drop("_collapsed", "_date_ok", "_date_parts")
+
+
 def validate_records(parsed: DataFrame) -> DataFrame:
     """Add ``tweet_date``, ``tweet_id`` and ``reason`` to parsed records."""
+    dated = with_archive_date(parsed, "date", "_parsed_date")
     checked = computed_once(
-        parsed,
+        dated,
         {
-            "tweet_date": F.when(F.col("n_fields") >= 3, parse_archive_date(F.col("date"))),
+            "tweet_date": F.when(F.col("n_fields") >= 3, F.col("_parsed_date")),
             "tweet_id": parse_tweet_id(F.col("id")),
         },
-    )
+    ).drop("_parsed_date")
     return checked.withColumn("reason", reject_reason(F.col("n_fields"), F.col("tweet_date"), F.col("tweet_id")))
 
 
@@ -105,9 +126,5 @@ def reject_summary(validated: DataFrame, source_col: str = "source_file") -> Dat
 
 def normalize_dates(parsed: DataFrame) -> DataFrame:
     """The date field of every record with at least three fields, read as a timestamp."""
-    return parsed.where(F.col("n_fields") >= 3).select(
-        "source_file",
-        "record_no",
-        F.col("date").alias("raw_date"),
-        parse_archive_date(F.col("date")).alias("date"),
-    )
+    dated = with_archive_date(parsed.where(F.col("n_fields") >= 3), "date", "_parsed_date")
+    return dated.select("source_file", "record_no", F.col("date").alias("raw_date"), F.col("_parsed_date").alias("date"))
