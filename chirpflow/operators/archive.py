@@ -15,24 +15,13 @@ from chirpflow.functions.dates import (
 )
 from chirpflow.functions.hashing import synthetic_retweets
 from chirpflow.functions.text import strip_ws
+from chirpflow.operators.stages import computed_once
 from chirpflow.schemas import RAW_FIELDS
 
 # Reasons a record is refused, in the order they are tested.
 SHORT_ROW, BAD_DATE, BAD_ID = "short_row", "bad_date", "bad_id"
 
 
-def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Add columns through a one-row generator so each expression runs once per row.
-
-    Catalyst pushes a filter below the projection that defines the columns
-    it tests and inlines their expressions, and a filter gets no common
-    subexpression elimination.  Columns produced by a generator cannot be
-    inlined, so a later filter on them stays cheap.
-    """
-    packed = F.array(F.struct(*[expr.alias(name) for name, expr in columns.items()]))
-    return df.select("*", F.inline(packed))
-
-
 def parse_fields(records: DataFrame, record_col: str = "record") -> DataFrame:
     """Add the six positional fields ``c0, id, date, c3, user, text`` and ``n_fields``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chirpflow.functions import json as J
 from chirpflow.functions.text import utf8_text
 from chirpflow.operators.sequence import previous_row_value
+from chirpflow.operators.stages import computed_once
 
 LEADERBOARD_SIZE = 20
 
@@ -63,10 +64,13 @@ def pack_snapshot(top: DataFrame) -> DataFrame:
 
 def parsed_snapshots(snapshots: DataFrame) -> DataFrame:
     """Snapshot messages with their text, keeping those whose value is a JSON array."""
-    staged = snapshots.select(
-        "topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value")
-    ).withColumn("_json", J.parse(F.col("value")))
-    return staged.where(J.is_array(F.col("value"), F.col("_json")))
+    texts = computed_once(
+        snapshots.select("topic", "partition", "offset", "timestamp", F.col("value").alias("_raw")),
+        {"value": utf8_text(F.col("_raw"))},
+    ).drop("_raw")
+    staged = computed_once(texts, {"_json": J.parse(F.col("value"))})
+    readable = computed_once(staged, {"_array": J.is_array(F.col("value"), F.col("_json"))})
+    return readable.where(F.col("_array")).drop("_array")
 
 
 def explode_snapshots(parsed: DataFrame, keep: list[str]) -> DataFrame:

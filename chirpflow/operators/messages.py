@@ -9,6 +9,7 @@ from chirpflow.functions import json as J
 from chirpflow.functions.dates import event_day, format_wire_date, parse_wire_date
 from chirpflow.functions.text import utf8_text
 from chirpflow.operators.sequence import prior_max
+from chirpflow.operators.stages import computed_once
 from chirpflow.schemas import TWEET_FIELDS
 
 # Decoding problems, in the order a message is tested for them.
@@ -31,11 +32,15 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: list[st
     the decoded text as ``value_text``.
     """
     keep = list(keep or [])
-    text = utf8_text(F.col(value_col)).alias("_text")
-    staged = messages.select(*keep, text).withColumn(
-        "_fields", J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS)
+    text = computed_once(messages.select(*keep, F.col(value_col).alias("_value")), {"_text": utf8_text(F.col("_value"))})
+    staged = computed_once(
+        text.drop("_value"),
+        {
+            "_fields": J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS),
+            "_closed": J.ends_with(F.col("_text"), "}"),
+        },
     )
-    obj = F.col("_fields").isNotNull() & J.ends_with(F.col("_text"), "}")
+    obj = F.col("_fields").isNotNull() & F.col("_closed")
 
     def key(name: str) -> Column:
         return F.when(obj, F.col("_fields")[name])

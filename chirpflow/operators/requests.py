@@ -9,6 +9,7 @@ from chirpflow.functions import json as J
 from chirpflow.functions.dates import parse_range_bound
 from chirpflow.functions.text import is_valid_regex, matches, strip_ws
 from chirpflow.operators.search import day_parts
+from chirpflow.operators.stages import computed_once
 from chirpflow.sources.tables import spread
 
 # Reasons a request body is refused, in the order they are tested.
@@ -34,7 +35,7 @@ def validate_requests(requests: DataFrame, keep: list[str] | None = None) -> Dat
     counts as no range.  ``keep`` names input columns to carry along, so
     callers never need to join the result back to the log.
     """
-    staged = requests.withColumn("_json", J.parse(F.col("body")))
+    staged = computed_once(requests, {"_json": J.parse(F.col("body"))})
     v = F.col("_json")
     obj = J.is_object(F.col("body"), v)
     qtype = J.field(v, "queryType")
@@ -59,7 +60,8 @@ def validate_requests(requests: DataFrame, keep: list[str] | None = None) -> Dat
         .when((code != 3) & ~is_valid_regex(text), F.lit(BAD_PATTERN))
         .when(rng_present & ~rng_ok, F.lit(BAD_RANGE))
     )
-    checked = staged.withColumns(
+    checked = computed_once(
+        staged,
         {
             "reason": reason,
             "_by": F.when(code == 1, F.lit("text")).when(code == 2, F.lit("user")).when(code == 3, F.lit("retweets")),
