@@ -32,15 +32,10 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: list[st
     the decoded text as ``value_text``.
     """
     keep = list(keep or [])
-    text = computed_once(messages.select(*keep, F.col(value_col).alias("_value")), {"_text": utf8_text(F.col("_value"))})
-    staged = computed_once(
-        text.drop("_value"),
-        {
-            "_fields": J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS),
-            "_closed": J.ends_with(F.col("_text"), "}"),
-        },
+    staged = messages.select(*keep, utf8_text(F.col(value_col)).alias("_text")).withColumn(
+        "_fields", J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS)
     )
-    obj = F.col("_fields").isNotNull() & F.col("_closed")
+    obj = F.col("_fields").isNotNull() & J.ends_with(F.col("_text"), "}")
 
     def key(name: str) -> Column:
         return F.when(obj, F.col("_fields")[name])
@@ -55,7 +50,10 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: list[st
     decoded = staged.select(*keep, "_text", obj.alias("_object"), *[c.alias(n) for n, c in fields.items()])
     out = [*keep, *TWEET_FIELDS]
     if with_class:
-        return decoded.select(*out, decode_class(F.col("_object")).alias("class"), F.col("_text").alias("value_text"))
+        # The class is what callers filter on; computing it once keeps the
+        # decode from being repeated inside a pushed-down filter.
+        classified = computed_once(decoded, {"class": decode_class(F.col("_object"))})
+        return classified.select(*out, "class", F.col("_text").alias("value_text"))
     return decoded.select(*out)
 
 
