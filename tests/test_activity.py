@@ -121,3 +121,24 @@ def test_case_variants_and_backfill(spark, odd_dir):
         else:
             assert r.filled and 0 <= r.retweets <= 9
     assert filled.where(F.col("filled")).groupBy("id").agg(F.countDistinct("retweets").alias("n")).where("n > 1").count() == 0
+
+
+def test_approx_top_users_bounds_with_many_users(spark):
+    """Far more distinct users than the sketch tracks, with one hot and a few warm users."""
+    from chirpflow.operators.activity import approx_top_users
+
+    n = 600_000
+    users = spark.range(n).select(
+        F.when(F.col("id") % 10 == 0, F.lit("hot"))
+        .when(F.col("id") % 50 == 1, F.concat(F.lit("warm"), (F.col("id") % 7).cast("string")))
+        .otherwise(F.concat(F.lit("u"), (F.xxhash64("id") % 200000).cast("string")))
+        .alias("user")
+    ).repartition(8)
+    exact = {r.user: r["count"] for r in users.groupBy("user").count().collect()}
+    assert len(exact) > 50_000
+    got = approx_top_users(users, 20).collect()
+    assert got[0].user == "hot"
+    for r in got:
+        assert exact[r.user] <= r["count"] <= exact[r.user] + 0.001 * n
+    order = [(-r["count"], r.user) for r in got]
+    assert order == sorted(order)
