@@ -142,3 +142,22 @@ def test_approx_top_users_bounds_with_many_users(spark):
         assert exact[r.user] <= r["count"] <= exact[r.user] + 0.001 * n
     order = [(-r["count"], r.user) for r in got]
     assert order == sorted(order)
+
+
+def test_approx_distinct_users_with_large_days(spark):
+    """A day with hundreds of thousands of distinct users, and a small one."""
+    import datetime as dt
+
+    from chirpflow.operators.activity import approx_distinct_users_by_day
+
+    rows = spark.range(400_000).select(
+        F.when(F.col("id") % 100 == 0, F.lit(dt.datetime(2011, 4, 2, 12))).otherwise(F.lit(dt.datetime(2011, 4, 1, 12)))
+        .alias("date"),
+        F.concat(F.lit("u"), (F.col("id") % 250_000).cast("string")).alias("user"),
+    )
+    exact = {r.day: r.users for r in rows.groupBy(F.to_date("date").alias("day")).agg(F.countDistinct("user").alias("users")).collect()}
+    got = approx_distinct_users_by_day(rows).collect()
+    assert {r.day for r in got} == set(exact)
+    for r in got:
+        assert abs(r.users - exact[r.day]) <= 0.06 * exact[r.day]
+        assert r.tweets == rows.where(F.to_date("date") == r.day).count()
