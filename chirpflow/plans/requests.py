@@ -32,7 +32,14 @@ def popular_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def search_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid logged request answered with its daily match counts."""
+    """Every valid logged request answered with its daily match counts.
+
+    The valid requests are written once to a narrow table, so the JSON
+    parse and pattern check of each request run once although the search
+    arguments and the final join both read them.
+    """
     configure_session(spark)
+    run = new_run_dir(spark, "search_log_replay")
     validated = req.validate_requests(read_search_requests(spark, tables_dir))
-    return req.replay_requests(validated, read_store(spark, tables_dir))
+    write_table(validated.where("valid"), f"{run}/valid")
+    return req.replay_requests(spark.read.parquet(f"{run}/valid"), read_store(spark, tables_dir))
