@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chirpflow.sources.fs import exists
+from chirpflow.sources.store import committed_versions, current_version, write_new_version
 
 BATCH_COLUMN = "batch_id"
 CATCH_UP = {"availableNow": True}
@@ -46,3 +47,40 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+THROUGH_COLUMN = "through_batch"
+
+
+def compact_counts(spark: SparkSession, batches_dir: str, schema: str, keys: list[str], target_root: str) -> str | None:
+    """Fold every batch written so far into one table of each key's latest count.
+
+    For outputs of running counts (a count only grows, so the latest is the
+    greatest).  The table is written as a new version under ``target_root``
+    and records the last batch it covers, so readers need only the batches
+    after it; the batch folders themselves are left in place.  Returns the
+    version folder, or ``None`` when nothing has been written yet.
+    """
+    rows = read_batches(spark, batches_dir, schema)
+    through = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    if through is None:
+        return None
+    latest = (
+        rows.where(F.col(BATCH_COLUMN) <= through)
+        .groupBy(*keys)
+        .agg(F.max("count").alias("count"))
+        .withColumn(THROUGH_COLUMN, F.lit(through).cast("bigint"))
+    )
+    return write_new_version(latest, target_root)
+
+
+def latest_counts(spark: SparkSession, batches_dir: str, schema: str, keys: list[str],
+                  compacted_root: str | None = None) -> DataFrame:
+    """Each key's latest count: the newest compaction plus the batches written after it."""
+    rows = read_batches(spark, batches_dir, schema).select(*keys, "count", BATCH_COLUMN)
+    if compacted_root and committed_versions(spark, compacted_root):
+        base = spark.read.parquet(current_version(spark, compacted_root))
+        through = base.agg(F.max(THROUGH_COLUMN)).first()[0]
+        newer = rows.where(F.col(BATCH_COLUMN) > through) if through is not None else rows
+        rows = newer.select(*keys, "count").unionByName(base.select(*keys, "count"))
+    return rows.groupBy(*keys).agg(F.max("count").alias("count"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpflow.operators.leaderboard import LEADERBOARD_SIZE, count_by_user, pack_snapshot, rank_top
 from chirpflow.operators.messages import decode_messages
 from chirpflow.schemas import SNAPSHOT, TWEET_FIELDS
-from chirpflow.streaming.batches import read_batches, start, write_batch
+from chirpflow.streaming.batches import latest_counts, read_batches, start, write_batch
 
 
 def history_and_messages(history: DataFrame, messages: DataFrame) -> DataFrame:
@@ -79,6 +79,10 @@ def live_user_counts(tweets: DataFrame, counts_dir: str, checkpoint: str, trigge
     return start(writer, checkpoint, trigger)
 
 
-def current_user_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
-    """Each user's latest running count (counts only grow, so the latest is the greatest)."""
-    return read_batches(spark, counts_dir, "user string, count bigint").groupBy("user").agg(F.max("count").alias("count"))
+def current_user_counts(spark: SparkSession, counts_dir: str, compacted_root: str | None = None) -> DataFrame:
+    """Each user's latest running count (counts only grow, so the latest is the greatest).
+
+    With ``compacted_root`` (see ``chirpflow.streaming.batches.compact_counts``)
+    only the batches after the newest compaction are read.
+    """
+    return latest_counts(spark, counts_dir, "user string, count bigint", ["user"], compacted_root)

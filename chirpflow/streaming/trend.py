@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpflow.operators.search import day_parts, search_condition
-from chirpflow.streaming.batches import read_batches, start, write_batch
+from chirpflow.streaming.batches import latest_counts, start, write_batch
 
 REFRESH = {"processingTime": "5 seconds"}
 
@@ -29,7 +29,8 @@ def live_search_trend(tweets: DataFrame, by, query, counts_dir: str, checkpoint:
     return start(writer, checkpoint, trigger)
 
 
-def current_trend(spark: SparkSession, counts_dir: str) -> DataFrame:
+def current_trend(spark: SparkSession, counts_dir: str, compacted_root: str | None = None) -> DataFrame:
     """The latest count of every day, in time order with the null-date row first."""
-    latest = read_batches(spark, counts_dir, "year int, month int, day int, count bigint").groupBy("year", "month", "day").agg(F.max("count").alias("count"))
+    schema = "year int, month int, day int, count bigint"
+    latest = latest_counts(spark, counts_dir, schema, ["year", "month", "day"], compacted_root)
     return latest.orderBy(F.asc_nulls_first("year"), F.asc_nulls_first("month"), F.asc_nulls_first("day"))

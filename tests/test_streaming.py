@@ -212,3 +212,29 @@ def test_leaderboard_recovers_when_a_batch_is_retried(spark, scratch):
     assert json.loads(live_board.latest_snapshot(spark, f"{scratch}/snapshots").collect()[0].value) == [
         {"user": "bob", "count": 3}, {"user": "ann", "count": 2}
     ]
+
+
+def test_compacted_counts_equal_all_batches(spark, sf001, scratch):
+    from chirpflow.streaming.batches import compact_counts
+
+    feed = Feed(spark, scratch)
+    feed.add("history", read_store(spark, sf001).collect(), STORE_EXPORT)
+    _split_into_files(spark, feed, "messages", spark.read.parquet(f"{sf001}/tweet_messages.parquet"), 4, MESSAGE)
+
+    def run_once():
+        tweets = live_board.history_and_messages(
+            feed.stream("history", STORE_EXPORT), feed.stream("messages", MESSAGE, files_per_batch=1)
+        )
+        query = live_board.live_user_counts(tweets, f"{scratch}/counts", f"{scratch}/ck", trigger={"once": True})
+        run_to_end(query)
+
+    run_once()
+    run_once()
+    assert compact_counts(spark, f"{scratch}/counts", "user string, count bigint", ["user"], f"{scratch}/compacted")
+    for _ in range(4):
+        run_once()
+    everything = leaderboard.count_by_user(history.all_tweets(spark, sf001))
+    compacted = live_board.current_user_counts(spark, f"{scratch}/counts", f"{scratch}/compacted")
+    assert rows(compacted) == rows(everything)
+    assert rows(live_board.current_user_counts(spark, f"{scratch}/counts")) == rows(everything)
+    assert compact_counts(spark, f"{scratch}/missing", "user string, count bigint", ["user"], f"{scratch}/c2") is None
