@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from chirpflow.plans import history, store
 
 
@@ -50,3 +52,23 @@ def test_date_range_on_the_day_store_prunes_partitions(spark, sf001):
     assert filtered.count() == expected
     trend = search.search_trend(stored, "user", "a", "2011-04-01", "2011-04-02")
     assert "PartitionFilters: [isnotnull(event_day" in _plan(trend)
+
+
+READ_ONLY_JOBS = [
+    ("store", "search_trend"), ("store", "search_combined"), ("store", "top_users_by_day"), ("store", "duplicate_ids"),
+    ("store", "case_variant_users"), ("store", "distinct_users_by_day"), ("store", "user_activity_quantiles"),
+    ("history", "top_users"), ("history", "top_user_trends"), ("history", "user_activity_span"),
+    ("history", "approx_top_users"), ("snapshots", "leader_changes"), ("snapshots", "leaderboard_page"),
+    ("ingest", "reject_summary"), ("ingest", "decode_messages"), ("requests", "popular_searches"),
+    ("requests", "search_log_replay"), ("ingest", "late_messages"),
+]
+
+
+@pytest.mark.parametrize("module,job", READ_ONLY_JOBS, ids=[j for _, j in READ_ONLY_JOBS])
+def test_no_cross_joins_and_no_python(spark, sf001, module, job):
+    import importlib
+
+    df = getattr(importlib.import_module(f"chirpflow.plans.{module}"), job)(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "MapInArrow"):
+        assert operator not in plan, operator
