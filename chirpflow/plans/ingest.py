@@ -153,6 +153,9 @@ def store_day_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_io.read_store_layout(spark, f"{run}/store")
 
 
+STORE_DAY_LAYOUT_SQL = '''SELECT id, date, "user", text, retweets, CAST(date AS DATE) AS event_day FROM tweet_store'''
+
+
 def dedup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the store without exact copies as a new version and return it."""
     configure_session(spark)

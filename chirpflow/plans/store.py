@@ -183,11 +183,29 @@ def case_variant_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.case_variant_users(_store(spark, tables_dir))
 
 
+CASE_VARIANT_USERS_SQL = """
+SELECT lower("user") AS folded, count(DISTINCT "user") AS variants, count(*) AS tweets,
+       list_sort(list(DISTINCT "user")) AS spellings
+FROM tweet_store WHERE "user" IS NOT NULL
+GROUP BY lower("user") HAVING count(DISTINCT "user") >= 2
+"""
+
+
 def backfill_retweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store with missing retweet counts supplied from the id."""
     return quality.backfill_retweets(_store(spark, tables_dir))
 
 
+BACKFILL_RETWEETS_SQL = """
+SELECT _id, id, date, "user", text,
+       COALESCE(retweets, CASE WHEN id IS NOT NULL THEN
+           CAST((('0x' || substr(md5('retweets-v1:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT) % 10 AS INTEGER) END)
+           AS retweets,
+       (retweets IS NULL AND id IS NOT NULL) AS filled
+FROM tweet_store
+"""
+
+
 def distinct_users_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct users and rows per UTC day."""
     return activity.distinct_users_by_day(_store(spark, tables_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chirpflow.plans import store
+from chirpflow.plans import ingest, store
 from tests.helpers import duck, duck_rows, rows
 
 CASES = [
@@ -27,6 +27,9 @@ CASES = [
     (store.top_users_by_day, store.TOP_USERS_BY_DAY_SQL),
     (store.top_users_in_range, store.TOP_USERS_IN_RANGE_SQL),
     (store.dedup_rows, store.DEDUP_STORE_SQL),
+    (store.backfill_retweets, store.BACKFILL_RETWEETS_SQL),
+    (store.case_variant_users, store.CASE_VARIANT_USERS_SQL),
+    (ingest.store_day_layout, ingest.STORE_DAY_LAYOUT_SQL),
 ]
 
 
