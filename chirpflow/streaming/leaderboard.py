@@ -33,23 +33,35 @@ def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: i
     snapshot cannot enter the top ``k``: the new snapshot is ranked from the
     changed counters plus the previous snapshot's ``k`` entries, and a batch
     costs its own rows rather than a pass over every user.  The previous
-    snapshot is the last one published by an earlier batch, so a retried
-    batch ranks the same candidates.  Nothing is published while there are
-    no rows.
+    snapshot is the last one published by an earlier batch (kept in memory
+    by the query, read from the folder after a restart), so a retried batch
+    ranks the same candidates.  Nothing is published while there are no
+    rows.
     """
 
+    # The last snapshots this query published, newest last: (batch id, value).
+    # Each holds at most k entries; after a restart the folder is read instead.
+    published: list[tuple[int, str]] = []
+
+    def previous_entries(spark: SparkSession, batch_id: int) -> DataFrame:
+        earlier = [value for published_id, value in published if published_id < batch_id]
+        if not earlier:
+            return snapshot_entries(spark, snapshot_dir, before_batch=batch_id)
+        value = spark.createDataFrame([(earlier[-1],)], "value string")
+        return value.select(F.explode(F.from_json("value", SNAPSHOT)).alias("e")).select("e.user", "e.count")
+
     def publish(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        previous = snapshot_entries(spark, snapshot_dir, before_batch=batch_id)
         candidates = (
             changed.select("user", "count")
-            .unionByName(previous)
+            .unionByName(previous_entries(spark, batch_id))
             .groupBy("user")
             .agg(F.max("count").alias("count"))
         )
         snapshot = pack_snapshot(rank_top(candidates, k)).take(1)
         if snapshot:
             write_batch(spark.createDataFrame(snapshot, "value string"), snapshot_dir, batch_id)
+            published[:] = [p for p in published if p[0] < batch_id][-1:] + [(batch_id, snapshot[0].value)]
 
     writer = count_by_user(tweets).writeStream.outputMode("update").foreachBatch(publish)
     return start(writer, checkpoint, trigger)
