@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpflow.functions.dates import event_day
-from chirpflow.operators.leaderboard import LEADERBOARD_SIZE, count_by_user, leaderboard_order, top_users
+from chirpflow.operators.leaderboard import LEADERBOARD_SIZE, count_by_user, leaderboard_order, rank_top, top_users
 from chirpflow.operators.search import day_parts, in_range
 
 # Quantile probabilities reported for tweets per user.
@@ -106,12 +106,16 @@ def top_users_in_range(tweets: DataFrame, start, end, k: int = LEADERBOARD_SIZE)
 def top_user_trends(tweets: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
     """Daily counts of each of the top ``k`` users.
 
-    The leaderboard has at most ``k`` rows, so it is broadcast and the
-    tweets are filtered map-side before the daily aggregation.
+    The tweets are counted once per (user, day); the leaderboard is ranked
+    from those counts, and the same counts are kept for the top ``k``
+    users.  Both branches share one scan and one shuffle (Spark reuses the
+    exchange), and the leaderboard (at most ``k`` rows) is broadcast.
     """
-    top = top_users(tweets, k).select("rank", F.col("user").alias("_top_user"))
-    joined = tweets.join(F.broadcast(top), tweets["user"].eqNullSafe(top["_top_user"]))
-    return joined.groupBy("rank", "user", *day_parts()).agg(F.count(F.lit(1)).alias("count"))
+    daily = tweets.groupBy("user", *day_parts()).agg(F.count(F.lit(1)).alias("count"))
+    totals = daily.groupBy("user").agg(F.sum("count").alias("count"))
+    top = rank_top(totals, k).select("rank", F.col("user").alias("_top_user"))
+    joined = daily.join(F.broadcast(top), daily["user"].eqNullSafe(top["_top_user"]))
+    return joined.select("rank", "user", "year", "month", "day", "count")
 
 
 def user_activity_quantiles(tweets: DataFrame, probabilities=ACTIVITY_PROBABILITIES,
