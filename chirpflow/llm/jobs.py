@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import exact_dedup, mixing, personal_data, sharding, simhash_dedup
+from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, sharding, simhash_dedup
 from chirpflow.sources.tables import read_table
 
 
@@ -25,6 +25,16 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixed.select("doc.doc_id", "doc.source", "slot", "place")
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visible text of every web page, laid out: page_id, text."""
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"), id_col="page_id").withColumnRenamed("doc_id", "page_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches, by inner product, of every hundredth vector among all other vectors."""
+    return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digest and positions of the personal data in every document."""
     found = personal_data.find_personal_data(documents(spark, tables_dir))
