@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, sharding, simhash_dedup
+from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, pieces, sharding, simhash_dedup
 from chirpflow.sources.tables import read_table
 
 
@@ -35,6 +35,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids and the four best segmentations of every document, and whether decoding restores its text."""
+    vocabulary = pieces.read_vocabulary(model_file)
+    docs = documents(spark, tables_dir).select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("crc"))
+    encoded = pieces.encode_pieces(docs, vocabulary, n=4, keep=("crc",))
+    decoded = pieces.decode_pieces(encoded.withColumn("decoded", F.col("ids")), vocabulary, "decoded")
+    return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "score", "others", (F.crc32(F.col("text").cast("binary")) == F.col("crc")).alias("restored"))
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digest and positions of the personal data in every document."""
     found = personal_data.find_personal_data(documents(spark, tables_dir))

@@ -125,7 +125,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     chosen = whole.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).select("vector").collect()
     centres = _matrix([bytes(r["vector"]) for r in chosen], dims)
     centres = np.c_[centres, np.sqrt(np.maximum(longest - (centres**2).sum(axis=1), 0))]
-    schema = StructType(whole.schema.fields[:2]).add("cell", "int").add("distance", "double")
+    schema = StructType(whole.schema.fields[:2]).add("cell", "integer").add("distance", "double")
 
     def assigned(lifted: bool):
         def assign(batch: pa.RecordBatch) -> pa.RecordBatch:
