@@ -270,7 +270,7 @@ def encode_pieces(docs: DataFrame, vocabulary: Vocabulary, n: int = 1, id_col: s
     """
     source = docs.select(F.col(id_col).alias("doc_id"), *keep, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     carried = len(source.columns) - 1
-    schema = StructType(source.schema.fields[:-1]).add("ids", "array<int>").add("score", "double").add("others", CHANGES)
+    schema = StructType(source.schema.fields[:-1] + StructType.fromDDL(f"ids array<int>, score double, others {CHANGES}").fields)
     changes = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
         [("at", pa.int32()), ("n", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
