@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, pieces, sharding, simhash_dedup
+from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, pieces, sharding, simhash_dedup, toxicity
 from chirpflow.sources.tables import read_table
 
 
@@ -44,6 +44,24 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | No
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "score", "others", (F.crc32(F.col("text").cast("binary")) == F.col("crc")).alias("restored"))
 
 
+# One document in HELD_OUT is never learned from.
+HELD_OUT = 5
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
+    """The toxicity classifier, fitted on the labelled documents that are not held out."""
+    learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT != 0
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(learned)
+    return toxicity.fit(documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document: doc_id, whether it was held out from learning, score, predicted."""
+    scored = toxicity.with_score(documents(spark, tables_dir).select("doc_id", "text"), toxicity_model(spark, tables_dir))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT == 0
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, digest and positions of the personal data in every document."""
     found = personal_data.find_personal_data(documents(spark, tables_dir))

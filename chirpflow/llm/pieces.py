@@ -35,7 +35,9 @@ MODEL = "piece_bpe_32k.model"
 # Score of an unknown character below that of the worst piece.
 UNKNOWN_PENALTY = 10.0
 # Solved words kept per Python process, and the longest word that is kept.
-KEPT_WORDS, KEPT_LENGTH = 300_000, 40
+KEPT_WORDS, KEPT_LENGTH = 400_000, 40
+# Words whose second choice costs at most this are looked at first for the n best segmentations of a text.
+CLOSE_GAP = 8.0
 # Words up to this length are solved many at a time; substrings are looked up by a polynomial of this base.
 BATCHED_LENGTH, BASE = 24, 0x9E3779B97F4A7C15
 CHANGES = "array<struct<score:double,changes:array<struct<at:int,n:int,ids:array<int>>>>>"
@@ -81,9 +83,13 @@ class Segmenter:
         if len(np.unique(self.hashes)) < len(self.hashes):
             raise ValueError("two pieces share a hash; choose another BASE")
         self.found_scores = np.where(self.found < 0, -np.inf, np.array(self.scores)[self.found])
+        # Score of each id in a text; the first byte of an unknown character carries its penalty.
+        self.id_scores = np.array(self.scores)
+        self.id_scores[list(self.byte_ids)] = [0.0 if 0x80 <= b < 0xC0 else self.unknown for b in range(256)]
         self.ids: dict[str, bytes] = {}
-        self.best: dict[str, float] = {}
         self.gap: dict[str, float] = {}
+        self.close: set[str] = set()
+        self.ways: dict[tuple[str, int], list] = {}
 
     def lattice(self, word: str) -> list[list[tuple[float, int, int]]]:
         """For every position the pieces that end there: best score with the piece, its start, its id (-1: unknown)."""
@@ -173,20 +179,26 @@ class Segmenter:
         packed = ids.tobytes()
         for i, (word, n, odd) in enumerate(zip(words, used.tolist(), unknown.tolist())):
             self.ids[word] = self.solve(word)[0] if odd else packed[4 * ((i + 1) * size - n):4 * (i + 1) * size]
-        self.best.update(zip(words, best[size].tolist()))
         self.gap.update(zip(words, gap.tolist()))
+        self.close.update(words[i] for i in np.flatnonzero(gap <= CLOSE_GAP))
 
     def learn(self, words: set[str]) -> list[str]:
         """Solve the words that are not known yet, and return them."""
         if len(self.ids) > KEPT_WORDS:
-            self.ids, self.best, self.gap = {}, {}, {}
+            # Words that came up again stay.
+            self.ids = {w: self.ids[w] for w in words if w in self.ids}
+            self.gap = {w: self.gap[w] for w in self.ids}
+            self.close &= self.ids.keys()
+            self.ways = {}
         new = sorted((w for w in words if w not in self.ids), key=len)
         for size, same in groupby(new, key=len):
             if size <= BATCHED_LENGTH:
                 self._solve_equally_long(list(same))
             else:
                 for word in same:
-                    self.ids[word], self.best[word], self.gap[word] = self.solve(word)
+                    self.ids[word], _, self.gap[word] = self.solve(word)
+                    if self.gap[word] <= CLOSE_GAP:
+                        self.close.add(word)
         return new
 
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
@@ -224,21 +236,28 @@ class Segmenter:
         rows = []
         for words in split:
             parts = list(map(self.ids.__getitem__, words))
-            score = float(sum(map(self.best.__getitem__, words)))
-            rows.append((b"".join(parts), score, self._alternatives(words, parts, score, n) if n > 1 else []))
+            ids = b"".join(parts)
+            score = float(self.id_scores[np.frombuffer(ids, np.int32)].sum())
+            rows.append((ids, score, self._alternatives(words, parts, score, n) if n > 1 else []))
         for word in reversed(new):
             if len(word) <= KEPT_LENGTH:
                 break
-            del self.ids[word], self.best[word], self.gap[word]
+            del self.ids[word], self.gap[word]
+            self.close.discard(word)
         return rows
 
     def _alternatives(self, words: list[str], parts: list[bytes], score: float, n: int) -> list:
-        cheap = heapq.nsmallest(n - 1, dict.fromkeys(words), key=self.gap.__getitem__)
+        cheap = self.close.intersection(words)
+        if len(cheap) < n - 1:
+            cheap = set(words)
+        cheap = heapq.nsmallest(n - 1, cheap, key=lambda w: (self.gap[w], w))
         best: list = [(0.0, [])]
         for word in cheap:
             if self.gap[word] == float("inf"):
                 continue
-            ways = self.n_best(word, n)
+            ways = self.ways.get((word, n)) or self.n_best(word, n)
+            if len(word) <= KEPT_LENGTH:
+                self.ways[word, n] = ways
             index = -1
             for _ in range(n - 1):
                 try:
@@ -299,19 +318,25 @@ def piece_bytes(vocabulary: Vocabulary) -> list[bytes]:
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """Turn piece ids back into texts: ``ids_col`` is replaced by ``text``, other columns stay.
 
-    Null ids give a null text.  Byte pieces that are no valid UTF-8 together
-    become replacement characters.
+    Null ids give an empty text.  Byte pieces that are no valid UTF-8
+    together become replacement characters.
     """
     place = encoded.columns.index(ids_col)
     fields = list(encoded.schema.fields)
     schema = StructType(fields[:place] + fields[place + 1:]).add("text", "string")
-
-    def text(ids: list[int] | None, table: list[bytes]) -> str | None:
-        return None if ids is None else b"".join(map(table.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
+    table = piece_bytes(vocabulary)
+    sizes = np.array([len(b) for b in table])
+    starts, joined = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(table), np.uint8)
 
     def decoded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        table = piece_bytes(vocabulary)
-        texts = [text(ids, table) for ids in batch.column(place).to_pylist()]
+        ids = batch.column(place).flatten().to_numpy()
+        counts = batch.column(place).value_lengths().fill_null(0).to_numpy()
+        length = sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        # Copy every id's bytes behind those of the one before it.
+        data = joined[np.repeat(starts[ids] - ends[:-1], length) + np.arange(ends[-1])].tobytes()
+        cuts = ends[np.concatenate([[0], np.cumsum(counts)])].tolist()
+        texts = [data[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(cuts, cuts[1:])]
         return pa.RecordBatch.from_arrays([*(c for i, c in enumerate(batch.columns) if i != place), pa.array(texts, pa.string())], names=schema.names)
 
-    return map_batches(encoded, decoded, schema, rows=200)
+    return map_batches(encoded, decoded, schema)
