@@ -52,7 +52,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.Model:
     """The toxicity classifier, fitted on the labelled documents that are not held out."""
     learned = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HELD_OUT != 0
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").where(learned)
-    return toxicity.fit(documents(spark, tables_dir).select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.fit(documents(spark, tables_dir), labels)
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chirpflow.llm.tables import map_batches
+from chirpflow.llm.tables import map_batches, written
 
 DECAY = 0.8
 LANDMARKS = 96
@@ -156,14 +156,18 @@ def _beginning(length: int):
     return lambda word: F.left(word, F.lit(length))
 
 
-def fit(labelled: DataFrame, landmarks: int = LANDMARKS, texts: int = TRAINING_TEXTS) -> Model:
-    """Fit on rows of ``doc_id``, ``text`` and ``toxic`` (1 or 0; other labels are left out).
+def fit(docs: DataFrame, labels: DataFrame, landmarks: int = LANDMARKS, texts: int = TRAINING_TEXTS) -> Model:
+    """Fit on documents (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``).
 
-    At most ``texts`` rows are used, chosen by a hash of their id.  Without
-    toxic or without other rows, every text gets the same score.
+    Labels other than 1 and 0 are left out.  At most ``texts`` labels are
+    used, chosen by a hash of their id, so they are small enough to
+    broadcast.  Without toxic or without other texts, every text gets the
+    same score.
     """
-    rows = labelled.where("toxic in (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("toxic"))
-    rows = rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+    chosen = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("double").alias("toxic"))
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(texts)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = written(rows, "toxicity_sample")
     words = F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.btrim(w, F.lit(MARKS)))
     words = F.array_distinct(F.concat(words, *[F.transform(words, _beginning(n)) for n in STEMS]))
     total = rows.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
