@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, pieces, sharding, simhash_dedup, toxicity
+from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, pieces, repeats, sharding, simhash_dedup, toxicity
 from chirpflow.sources.tables import read_table
 
 
@@ -44,6 +44,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | No
     return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), "score", "others", (F.crc32(F.col("text").cast("binary")) == F.col("crc")).alias("restored"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without its repeated passages: sizes, and the digest of the kept bytes."""
+    left = repeats.remove_repeats(documents(spark, tables_dir))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 # One document in HELD_OUT is never learned from.
 HELD_OUT = 5
 
