@@ -35,7 +35,7 @@ MODEL = "piece_bpe_32k.model"
 # Score of an unknown character below that of the worst piece.
 UNKNOWN_PENALTY = 10.0
 # Solved words kept per Python process, and the longest word that is kept.
-KEPT_WORDS, KEPT_LENGTH = 400_000, 40
+KEPT_WORDS, KEPT_LENGTH = 200_000, 40
 # Words whose second choice costs at most this are looked at first for the n best segmentations of a text.
 CLOSE_GAP = 8.0
 # Words up to this length are solved many at a time; substrings are looked up by a polynomial of this base.
@@ -272,7 +272,7 @@ class Segmenter:
         return [{"score": score - loss, "changes": sorted(changes, key=lambda c: c["at"])} for loss, changes in best[1:]]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _segmenter(vocabulary: Vocabulary) -> Segmenter:
     return Segmenter(vocabulary)
 

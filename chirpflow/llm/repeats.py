@@ -27,7 +27,7 @@ WINDOW = 400
 GRAM = 200
 BLOCK = 1 << 20
 # Suffixes sorted at once by a task, and suffixes merged per group on average.
-RUN_SUFFIXES, MERGED_SUFFIXES = 20_000, 20_000
+RUN_SUFFIXES, MERGED_SUFFIXES = 60_000, 20_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = np.uint64(2 * BLOCK - 1)

@@ -35,7 +35,7 @@ TRAINING_TEXTS = 20_000
 # Matches weaker than this count as none; a word must hold most letters of a landmark to be compared at all.
 WEAKEST, COVERED = 0.6, 0.8
 LONGEST = 24
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¡¿"
 # Marks inside a word are gaps: they match nothing.
 _GAPS = str.maketrans(dict.fromkeys(MARKS, "\x01"))
@@ -112,7 +112,7 @@ class Matcher:
         return rows
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _matcher(landmarks: tuple[str, ...]) -> Matcher:
     return Matcher(landmarks)
 
