@@ -16,11 +16,11 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "
 # one- or two-digit numbers and does not check the weekday.
 ARCHIVE_DATE_PATTERN = (
     r"(?i)^(?:mon|tue|wed|thu|fri|sat|sun) ([a-z]{3}) (\d{1,2}) "
-    r"(\d{1,2}):(\d{1,2}):(\d{1,2}) pdt (\d{4})\z"
+    r"(\d{1,2}):(\d{1,2}):([0-5]?\d) pdt (\d{4})\z"
 )
 
 # The wire format of a tweet date: yyyy-MM-ddTHH:mm:ss, no zone.
-WIRE_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\z"
+WIRE_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):([0-5]\d)\z"
 WIRE_DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
 # Range arguments: an ISO date, optionally with a time and a zone.

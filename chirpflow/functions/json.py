@@ -18,23 +18,26 @@ def parse(text: Column) -> Column:
     return F.call_function("try_parse_json", text)
 
 
-def ends_with(text: Column, closer: str) -> Column:
-    """True when the text ends with ``closer`` (then only JSON whitespace).
+def is_complete(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
 
-    ``try_parse_json`` accepts trailing characters after a complete value;
-    JSON does not, so a value must also end where its object or array ends.
+    ``try_parse_json`` accepts trailing characters after a complete value.
+    Inside an array such characters are an error or further elements, so
+    the mark appended here is the second element only after a single value.
     """
-    return text.rlike("\\" + closer + r"[ \t\n\r]*\z")
+    marked = parse(F.concat(F.lit("["), text, F.lit(',"<end>"]')))
+    mark = F.call_function("try_variant_get", marked, F.lit("$[1]"), F.lit("string"))
+    return F.coalesce(mark == "<end>", F.lit(False))
 
 
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text is exactly one JSON object."""
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & ends_with(text, "}")
+    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\{") & is_complete(text)
 
 
 def is_array(text: Column, parsed: Column) -> Column:
     """True when the text is exactly one JSON array."""
-    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\[") & ends_with(text, "]")
+    return parsed.isNotNull() & text.rlike(r"^[ \t\n\r]*\[") & is_complete(text)
 
 
 def _path(key: str) -> str:
@@ -98,5 +101,5 @@ def leading_integer(value: Column) -> Column:
     text = as_string(value)
     digits = F.regexp_extract(text, r"^\s*([+-]?\d+)", 1)
     from_text = F.when(digits != "", digits.try_cast("bigint"))
-    from_number = as_double(value).try_cast("bigint")
+    from_number = F.coalesce(as_long(value), as_double(value).try_cast("bigint"))
     return F.coalesce(from_number, from_text)

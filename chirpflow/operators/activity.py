@@ -15,8 +15,10 @@ ACTIVITY_PROBABILITIES = [0.5, 0.9, 0.99, 0.999, 1.0]
 QUANTILE_ACCURACY = 10_000
 # Relative standard error of the distinct-user estimate.
 DISTINCT_RSD = 0.01
-# Items the frequent-items sketch tracks; its error is about 3.5/size of all rows.
+# Fewest items the frequent-items sketch tracks, and items per requested user; its error is about
+# 3.5/items of all rows, so with eight per user it stays below half of the k-th part of them.
 TOP_K_TRACKED = 8192
+TOP_K_TRACKED_EACH = 8
 # Buckets a day's users are spread over before the per-day top-k.
 TOP_K_SALT = 32
 
@@ -135,14 +137,15 @@ def user_activity_quantiles(tweets: DataFrame, probabilities=ACTIVITY_PROBABILIT
     ).where(F.col("value").isNotNull())
 
 
-def approx_top_users(tweets: DataFrame, k: int = LEADERBOARD_SIZE, tracked: int = TOP_K_TRACKED) -> DataFrame:
+def approx_top_users(tweets: DataFrame, k: int = LEADERBOARD_SIZE, tracked: int | None = None) -> DataFrame:
     """Heavy users with bounded-error counts in one pass (frequent-items sketch).
 
     Each estimate is at least the exact count and exceeds it by at most
-    about ``3.5 / tracked`` of all rows; null users are an item like any
-    other.  The sketch keeps twice ``k`` candidates so ties at the cut follow
+    about ``3.5 / tracked`` of all rows, where ``tracked`` grows with ``k``
+    unless it is given; null users are an item like any other.  The sketch keeps twice ``k`` candidates so ties at the cut follow
     the leaderboard order.
     """
+    tracked = tracked or max(TOP_K_TRACKED, TOP_K_TRACKED_EACH * k)
     sketch = tweets.agg(F.call_function("approx_top_k", F.col("user"), F.lit(2 * k), F.lit(tracked)).alias("_top"))
     candidates = sketch.select(F.explode("_top").alias("_c")).select(
         F.col("_c.item").alias("user"), F.col("_c.count").cast("bigint").alias("count")

@@ -35,7 +35,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value", keep: list[st
     staged = messages.select(*keep, utf8_text(F.col(value_col)).alias("_text")).withColumn(
         "_fields", J.object_fields(J.parse(F.col("_text")), TWEET_FIELDS)
     )
-    obj = F.col("_fields").isNotNull() & J.ends_with(F.col("_text"), "}")
+    obj = F.col("_fields").isNotNull() & J.is_complete(F.col("_text"))
 
     def key(name: str) -> Column:
         return F.when(obj, F.col("_fields")[name])

@@ -108,7 +108,8 @@ def popular_searches(requests: DataFrame) -> DataFrame:
 
 def search_key() -> Column:
     """An exact, unambiguous key of a search's arguments."""
-    return F.to_json(F.struct("by", "query", "start", "end"))
+    instants = [F.unix_micros(end).alias(name) for name, end in (("start", F.col("start")), ("end", F.col("end")))]
+    return F.to_json(F.struct("by", "query", *instants))
 
 
 def _value_condition(by: str, query: str) -> Column:

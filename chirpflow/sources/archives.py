@@ -112,8 +112,8 @@ def _zip_member_records(member: str):
                     continue
                 try:
                     archive = zipfile.ZipFile(io.BytesIO(content))
-                except zipfile.BadZipFile:
-                    continue
+                except zipfile.BadZipFile as error:
+                    raise ValueError(f"{path} is no complete zip archive") from error
                 with archive:
                     if member not in archive.namelist():
                         continue
@@ -147,7 +147,8 @@ def scan_zip_members(zips: DataFrame, member: str = "posts.csv") -> DataFrame:
     gives each large archive its own task; when the input arrives in fewer
     partitions than the cluster has cores (small archives packed together),
     the archives are spread round-robin first.  Archives without the
-    member contribute nothing.
+    member contribute nothing; a truncated or damaged archive is an error,
+    so that its records are not lost unnoticed.
     """
     _ship_with_tasks()
     archives = spread(zips.select("path", "content"))

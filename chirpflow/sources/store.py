@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpflow.functions.dates import event_day
-from chirpflow.schemas import TWEET_FIELDS
-from chirpflow.sources.fs import _fs
+from chirpflow.schemas import STORED_TWEET, TWEET_FIELDS
+from chirpflow.sources.fs import _fs, exists
 
 STORE_PARTITION = "event_day"
 
@@ -38,16 +38,10 @@ def append_store(tweets: DataFrame, path: str) -> None:
 
 
 def read_store_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read a day-partitioned store back with its explicit column types."""
-    df = spark.read.parquet(path)
-    return df.select(
-        F.col("id").cast("bigint"),
-        F.col("date").cast("timestamp"),
-        F.col("user").cast("string"),
-        F.col("text").cast("string"),
-        F.col("retweets").cast("int"),
-        F.col(STORE_PARTITION).cast("date"),
-    )
+    """Read a day-partitioned store back; one that nothing was written to yet has no rows."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], STORED_TWEET)
+    return spark.read.schema(STORED_TWEET).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -27,12 +27,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by ``write_batch`` under a folder, with their batch id.
 
-    ``schema`` (without the batch id) gives the shape of the empty result
-    when no batch has written anything yet.
+    ``schema`` (without the batch id) gives their shape, also when no batch
+    has written anything yet.
     """
+    full = f"{schema}, {BATCH_COLUMN} bigint"
     if not exists(spark, path):
-        return spark.createDataFrame([], f"{schema}, {BATCH_COLUMN} bigint")
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, path: str | None = None) -> StreamingQuery:

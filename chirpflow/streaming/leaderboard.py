@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from chirpflow.operators.leaderboard import LEADERBOARD_SIZE, count_by_user, pack_snapshot, rank_top
 from chirpflow.operators.messages import decode_messages
 from chirpflow.schemas import SNAPSHOT, TWEET_FIELDS
+from chirpflow.sources.fs import exists
 from chirpflow.streaming.batches import latest_counts, read_batches, start, write_batch
 
 
@@ -36,8 +37,10 @@ def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: i
     snapshot is the last one published by an earlier batch (kept in memory
     by the query, read from the folder after a restart), so a retried batch
     ranks the same candidates.  Nothing is published while there are no
-    rows.
+    rows.  A snapshot of ``k`` users cannot tell who came next, so a query
+    that goes on from its checkpoint may lower ``k`` but not raise it.
     """
+    _check_size(tweets.sparkSession, f"{checkpoint.rstrip('/')}-size", k)
 
     # The last snapshots this query published, newest last: (batch id, value).
     # Each holds at most k entries; after a restart the folder is read instead.
@@ -67,6 +70,15 @@ def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: i
     return start(writer, checkpoint, trigger)
 
 
+def _check_size(spark: SparkSession, path: str, k: int) -> None:
+    """Remember the leaderboard size beside the checkpoint and refuse a larger one later."""
+    known = spark.read.schema("k int").parquet(path).agg(F.min("k")).first()[0] if exists(spark, path) else None
+    if known is not None and k > known:
+        raise ValueError(f"the leaderboard of this checkpoint holds {known} users; start a new checkpoint for {k}")
+    if known != k:
+        spark.createDataFrame([(k,)], "k int").write.mode("append").parquet(path)
+
+
 def snapshot_entries(spark: SparkSession, snapshot_dir: str, before_batch: int | None = None) -> DataFrame:
     """The (user, count) entries of the last snapshot published before a batch (at most k rows)."""
     published = read_batches(spark, snapshot_dir, "value string")

@@ -6,6 +6,8 @@ import csv
 import io
 import zipfile
 
+import pytest
+
 from chirpflow.plans import ingest
 from chirpflow.sources.archives import iter_lines, iter_records, scan_zip_members
 from chirpflow.sources.tables import read_archive_zips
@@ -34,15 +36,18 @@ def test_scan_matches_python(spark, odd_dir, sf01):
 
 
 def test_other_members_and_missing_members(spark):
-    # A made-up archive without the default member, and bytes that are not a zip.
+    # A made-up archive without the default member.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
         z.writestr("README.txt", "not records\n")
         z.writestr("other.csv", '"a","b"\n')
-    data = [("file:/made/up.zip", buf.getvalue()), ("file:/made/bad.zip", b"not a zip")]
+    data = [("file:/made/up.zip", buf.getvalue())]
     df = spark.createDataFrame(data, "path string, content binary")
     assert scan_zip_members(df).count() == 0
     assert {r.record for r in scan_zip_members(df, "other.csv").collect()} == {'"a","b"'}
+    cut = spark.createDataFrame([("file:/made/cut.zip", buf.getvalue()[:-30])], "path string, content binary")
+    with pytest.raises(Exception, match="no complete zip archive"):
+        scan_zip_members(cut, "other.csv").collect()
 
 
 def test_record_splitting_rules():
