@@ -4,7 +4,8 @@
     spark-submit --py-files chirpflow.zip chirpflow/__main__.py top_users /data/tweets k=50
 
 Without ``--output`` the first rows are shown; with it the result is written
-as Parquet.  Parameters are ``name=value``; integers are passed as numbers.
+as Parquet.  Parameters are ``name=value``; a parameter with a whole number as
+its default is passed as one.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
-    return int(text) if text.lstrip("-").isdigit() else text
+def _value(job, name: str, text: str):
+    """The text of a parameter, as a number where the job's default is one."""
+    known = inspect.signature(job).parameters.get(name)
+    return int(text) if known and isinstance(known.default, int) else text
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -48,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
         name, sep, value = item.partition("=")
         if not sep:
             parser.error(f"parameter {item!r} is not name=value")
-        params[name] = _value(value)
+        params[name] = _value(catalog[args.job], name, value)
     spark = SparkSession.builder.appName(f"chirpflow-{args.job}").getOrCreate()
     result = catalog[args.job](spark, args.tables_dir, **params)
     if args.output:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,6 @@ from chirpflow.sources.tables import spread
 BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
     "bad_body", "bad_type", "bad_text", "bad_retweets", "bad_pattern", "bad_range",
 )
-# Patterns tested per pass over the tweets; each becomes one compiled
-# predicate in the generated code of that pass.
-SEARCHES_PER_PASS = 12
-
 _ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -119,46 +117,32 @@ def _value_condition(by: str, query: str) -> Column:
     return matches(by, query)
 
 
-def _matched_ids(df: DataFrame, patterns: list[tuple[int, str, str]], per_pass: int, keep: list) -> DataFrame:
-    """Rows of ``df`` paired with the id of every pattern they match, ``per_pass`` patterns per pass.
+def _matched_ids(df: DataFrame, patterns: list[tuple[int, str, str]], keep: list) -> DataFrame:
+    """Rows of ``df`` paired with the id of every pattern they match, in one pass.
 
-    Each pattern is a literal predicate, so it is compiled once per task; a
-    pass holds few enough predicates for the JVM to compile the generated
-    code, and ``explode`` plus a null filter keeps the pass in whole-stage
-    code generation.
+    Each pattern is a literal predicate, so it is compiled once per task.
+    The higher-order ``filter`` keeps the predicates out of the generated
+    code of the stage, which would grow with their number.
     """
-    parts = []
-    for i in range(0, len(patterns), per_pass):
-        chunk = patterns[i : i + per_pass]
-        hits = F.array(*[F.when(_value_condition(by, query), F.lit(pid)) for pid, by, query in chunk])
-        parts.append(df.select(*keep, F.explode(hits).alias("match_id")).where(F.col("match_id").isNotNull()))
-    return _union(parts)
-
-
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    hits = F.array(*[F.when(_value_condition(by, query), F.lit(pid)) for pid, by, query in patterns])
+    return df.select(*keep, F.explode(F.filter(hits, lambda pid: pid.isNotNull())).alias("match_id"))
 
 
-def answer_searches(tweets: DataFrame, searches: DataFrame, per_pass: int = SEARCHES_PER_PASS) -> DataFrame:
+def answer_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
     """Daily match counts of many validated searches over the same tweets.
 
-    ``searches`` holds distinct ``search_key, by, query, start, end`` rows.
-    Only these arguments come to the driver: each distinct pattern becomes a
+    ``searches`` holds ``search_key, by, query, start, end`` rows.  Only
+    their distinct arguments come to the driver: each pattern becomes a
     literal so that Spark compiles it once per task instead of once per row,
     and searches that differ only in their range share one match.
 
-    * Text patterns test every tweet, ``per_pass`` patterns per pass.
+    * Text patterns are all tested in one pass over the tweets.
     * User and retweet patterns test each distinct user name or retweet value
       once; the matching (value, pattern) pairs are joined back to the
-      tweets on the value (broadcast when small, split under skew handling
-      when a value is hot).
-    * Matches are counted per pattern and day before the shuffle; the exact
-      time is kept only for patterns that some search restricts to a range.
-      The per-search ranges are then applied by joining the counts with the
-      search arguments, whose size is already bounded by the driver list.
+      tweets' counts per value and time.
+    * Matches are counted per pattern and day before the shuffle.  The exact
+      time is kept only on days on which a range of that pattern starts or
+      ends; all other days lie within a range or outside it as a whole.
     """
     spark = tweets.sparkSession
     specs = (
@@ -166,48 +150,52 @@ def answer_searches(tweets: DataFrame, searches: DataFrame, per_pass: int = SEAR
             "search_key",
             "by",
             "query",
-            F.date_format("start", _ISO_OUT).alias("start"),
-            F.date_format("end", _ISO_OUT).alias("end"),
+            *[F.date_format(bound, _ISO_OUT).alias(bound) for bound in ("start", "end")],
+            *[F.unix_date(F.to_date(bound)).alias(f"{bound}_day") for bound in ("start", "end")],
         )
         .distinct()
         .orderBy("search_key")
         .collect()
     )
-    schema = "search_key string, year int, month int, day int, count bigint"
     if not specs:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "search_key string, year int, month int, day int, count bigint")
     pattern_ids = {p: i for i, p in enumerate(sorted({(s.by, s.query) for s in specs}))}
-    timed = sorted({pattern_ids[(s.by, s.query)] for s in specs if s.start is not None or s.end is not None})
     arguments = spark.createDataFrame(
         [(s.search_key, pattern_ids[(s.by, s.query)], s.start, s.end) for s in specs],
         "search_key string, match_id int, start string, end string",
     ).select(
         "search_key", "match_id", F.col("start").cast("timestamp").alias("start"), F.col("end").cast("timestamp").alias("end")
     )
-    hits = []
+    bound_days = {d for s in specs for d in (s.start_day, s.end_day) if d is not None}
+    split_days = {(pattern_ids[(s.by, s.query)] << 32) + d for s in specs for d in (s.start_day, s.end_day) if d is not None}
+    date_day = F.unix_date(F.to_date("date"))
+
+    def at(split: Column) -> Column:
+        """The exact time where a range may split the day, else the start of the day."""
+        return F.when(split, F.col("date")).otherwise(F.date_trunc("day", "date"))
+
+    counted = []
     for kind in ("text", "user", "retweets"):
         patterns = [(i, by, query) for (by, query), i in pattern_ids.items() if by == kind]
         if not patterns:
             continue
         if kind == "text":
-            hits.append(_matched_ids(spread(tweets.select("date", "text")), patterns, per_pass, ["date"]))
+            hits = _matched_ids(spread(tweets.select("date", "text")), patterns, ["date"]).withColumn("n", F.lit(1))
         else:
-            values = tweets.select(kind).where(F.col(kind).isNotNull()).distinct()
-            pairs = _matched_ids(values, patterns, per_pass, [kind])
-            hits.append(tweets.select(kind, "date").join(pairs, kind).select("date", "match_id"))
-    at = F.when(F.col("match_id").isin(timed), F.col("date")) if timed else F.lit(None).cast("timestamp")
-    per_day = (
-        _union(hits)
-        .groupBy("match_id", *day_parts(), at.alias("at"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    in_window = (F.col("start").isNull() | (F.col("at") >= F.col("start"))) & (
-        F.col("end").isNull() | (F.col("at") <= F.col("end"))
+            per_value = tweets.select(kind, at(date_day.isin(bound_days)).alias("date")).where(F.col(kind).isNotNull())
+            per_value = per_value.groupBy(kind, "date").agg(F.count(F.lit(1)).alias("n"))
+            pairs = _matched_ids(tweets.select(kind).where(F.col(kind).isNotNull()).distinct(), patterns, [kind])
+            hits = per_value.join(pairs, kind).select("date", "match_id", "n")
+        split = (F.shiftleft(F.col("match_id").cast("long"), 32) + date_day).isin(split_days)
+        counted.append(hits.groupBy("match_id", at(split).alias("date")).agg(F.sum("n").alias("count")))
+    in_window = (F.col("start").isNull() | (F.col("date") >= F.col("start"))) & (
+        F.col("end").isNull() | (F.col("date") <= F.col("end"))
     )
     return (
-        per_day.join(F.broadcast(arguments), "match_id")
+        reduce(DataFrame.unionByName, counted)
+        .join(arguments, "match_id")
         .where(in_window)
-        .groupBy("search_key", "year", "month", "day")
+        .groupBy("search_key", *day_parts())
         .agg(F.sum("count").alias("count"))
     )
 

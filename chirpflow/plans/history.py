@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chirpflow.operators import activity, leaderboard
 from chirpflow.operators.messages import decode_messages
 from chirpflow.schemas import TWEET_FIELDS
-from chirpflow.session import configure_session
+from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.tables import read_messages, read_store
+from chirpflow.sources.topics import publish
 
 
 def combine_history(store: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -39,8 +40,13 @@ def leaderboard_share(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
 
 
 def leaderboard_snapshot(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The current top users packed into one JSON snapshot message (none when empty)."""
-    return leaderboard.pack_snapshot(top_users(spark, tables_dir, k))
+    """The current top users packed into one JSON snapshot message (none when empty).
+
+    The message is published to a topic folder of the run, from which it is returned.
+    """
+    topic = f"{new_run_dir(spark, 'leaderboard_snapshot')}/topic"
+    publish(leaderboard.pack_snapshot(top_users(spark, tables_dir, k)), topic)
+    return spark.read.text(topic)
 
 
 def approx_top_users(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,19 +45,15 @@ def accepted_archive_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive.shape_tweets(archive.validate_records(_parsed_records(spark, tables_dir)))
 
 
-def ingest_validated(validated: DataFrame, store_path: str, rejects_path: str, source_col: str) -> None:
-    """Append accepted records to the store and write the rejects table.
+def ingest_validated(validated: DataFrame, run: str, source_col: str) -> None:
+    """Append accepted records to the run's store and write its rejects table.
 
-    The validated records are persisted for the two writes, so the parse
-    and checks run once; blocks lost with an executor are recomputed from
-    the input.
+    The validated records are first written to a staging table of the run,
+    so the parse and checks run once, also when an executor is lost.
     """
-    validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store_io.append_store(archive.shape_tweets(validated), store_path)
-        store_io.write_table(archive.rejects(validated, source_col), rejects_path)
-    finally:
-        validated.unpersist()
+    staged = store_io.staged(validated, f"{run}/validated")
+    store_io.append_store(archive.shape_tweets(staged), f"{run}/store")
+    store_io.write_table(archive.rejects(staged, source_col), f"{run}/rejects")
 
 
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +64,7 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "archive_ingest")
     validated = archive.validate_records(_parsed_records(spark, tables_dir))
-    ingest_validated(validated, f"{run}/store", f"{run}/rejects", "source_file")
+    ingest_validated(validated, run, "source_file")
     return store_io.read_store_layout(spark, f"{run}/store")
 
 
@@ -86,7 +81,7 @@ def zip_archive_ingest(spark: SparkSession, tables_dir: str, member: str = "post
     run = new_run_dir(spark, "zip_archive_ingest")
     records = scan_zips(read_archive_zips(spark, tables_dir), member)
     validated = archive.validate_records(archive.parse_fields(records))
-    ingest_validated(validated, f"{run}/store", f"{run}/rejects", "path")
+    ingest_validated(validated, run, "path")
     return store_io.read_store_layout(spark, f"{run}/store")
 
 
@@ -98,13 +93,9 @@ def archive_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the published values.
     """
     run = new_run_dir(spark, "archive_publish")
-    validated = archive.validate_records(_parsed_records(spark, tables_dir))
-    validated.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish(archive.shape_tweets(validated).select(messages.encode_value().alias("value")), f"{run}/topic")
-        store_io.write_table(archive.rejects(validated), f"{run}/rejects")
-    finally:
-        validated.unpersist()
+    validated = store_io.staged(archive.validate_records(_parsed_records(spark, tables_dir)), f"{run}/validated")
+    publish(archive.shape_tweets(validated).select(messages.encode_value().alias("value")), f"{run}/topic")
+    store_io.write_table(archive.rejects(validated), f"{run}/rejects")
     return spark.read.text(f"{run}/topic")
 
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpflow.schemas import MESSAGE, SEARCH_REQUEST, STORE_EXPORT
+from chirpflow.schemas import SEARCH_REQUEST, STORE_EXPORT
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.store import read_store_layout
-from chirpflow.sources.tables import read_store, stream_table
+from chirpflow.sources.tables import read_store, stream_location, stream_table
+from chirpflow.sources.topics import publish, read_topic_stream
 from chirpflow.streaming import ingest, leaderboard, relay, requests, trend
 from chirpflow.streaming.batches import read_batches, run_to_end
 
@@ -23,8 +24,8 @@ NAMES = {"store": "tweet_store", "messages": "tweet_messages", "snapshots": "sna
 
 
 def _messages(spark: SparkSession, tables_dir: str, name: str = "tweet_messages") -> DataFrame:
-    df = stream_table(spark, tables_dir, name, MESSAGE)
-    return df.select("topic", "partition", "offset", "timestamp", "value")
+    folder, options = stream_location(spark, tables_dir, name)
+    return read_topic_stream(spark, folder, options=options)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,11 +49,15 @@ def message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def live_leaderboard(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """The last leaderboard snapshot published over history plus the tweet stream."""
+    """The last leaderboard snapshot published over history plus the tweet stream.
+
+    Every snapshot is also sent to a topic folder of the run.
+    """
     configure_session(spark)
     run = new_run_dir(spark, "live_leaderboard")
     tweets = leaderboard.history_and_messages(_history(spark, tables_dir), _messages(spark, tables_dir))
-    run_to_end(leaderboard.live_leaderboard(tweets, f"{run}/snapshots", f"{run}/checkpoint", k))
+    run_to_end(leaderboard.live_leaderboard(tweets, f"{run}/snapshots", f"{run}/checkpoint", k,
+                                            send=lambda values: publish(values, f"{run}/topic")))
     return leaderboard.latest_snapshot(spark, f"{run}/snapshots")
 
 

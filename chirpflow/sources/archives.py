@@ -30,16 +30,25 @@ READ_BYTES = 1 << 20
 # A field that is closed: a quoted run (doubled quotes inside) plus stray
 # characters up to the next comma, an unquoted run, or nothing.
 _CLOSED_FIELD = re.compile(r'"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,"][^,]*+|')
+# The rest of a quoted field that an earlier line opened.
+_FIELD_END = re.compile(r'[^"]*+(?:""[^"]*+)*+"[^,]*+')
 
 
-def _open_quote_at_end(record: str) -> bool:
-    """True when the record text ends inside a quoted field that never closed."""
-    pos, n = 0, len(record)
+def _ends_in_quotes(line: str, quoted: bool) -> bool:
+    """True when a line ends inside a quoted field; ``quoted`` says whether it starts inside one."""
+    pos, n = 0, len(line)
+    if quoted:
+        closed = _FIELD_END.match(line)
+        if not closed:
+            return True
+        if closed.end() == n:
+            return False
+        pos = closed.end() + 1
     while True:
-        end = _CLOSED_FIELD.match(record, pos).end()
-        if end == pos and pos < n and record[pos] == '"':
+        end = _CLOSED_FIELD.match(line, pos).end()
+        if end == pos and pos < n and line[pos] == '"':
             return True
-        if end >= n or record[end] != ",":
+        if end >= n:
             return False
         pos = end + 1
 
@@ -67,19 +76,19 @@ def iter_lines(stream, read_bytes: int = READ_BYTES) -> Iterator[str]:
 def iter_records(lines: Iterable[str]) -> Iterator[str]:
     """Join lines into CSV records: a record ends at a line end outside quotes.
 
-    A carriage return before the line end is dropped.
+    A carriage return before the line end is dropped.  Every line is looked
+    at once, also after a quote that never closes.
     """
     buffer: list[str] = []
+    quoted = False
     for line in lines:
         buffer.append(line)
-        record = "\n".join(buffer) if len(buffer) > 1 else line
-        if _open_quote_at_end(record):
-            continue
-        buffer = []
-        yield record[:-1] if record.endswith("\r") else record
+        quoted = _ends_in_quotes(line, quoted)
+        if not quoted:
+            yield "\n".join(buffer).removesuffix("\r")
+            buffer = []
     if buffer:
-        record = "\n".join(buffer)
-        yield record[:-1] if record.endswith("\r") else record
+        yield "\n".join(buffer).removesuffix("\r")
 
 
 def _batches(path: str, records: Iterable[str]) -> Iterator[pa.RecordBatch]:

@@ -32,16 +32,32 @@ def balanced_by_day(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", STORE_PARTITION)
 
 
-def append_store(tweets: DataFrame, path: str) -> None:
-    """Append tweets to a day-partitioned store; duplicates and all-null rows are kept."""
-    balanced_by_day(to_store_rows(tweets)).write.mode("append").partitionBy(STORE_PARTITION).parquet(path)
+def append_store(tweets: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Append tweets to a store; duplicates and all-null rows are kept.
+
+    A store in a folder is partitioned by day.  Without a path the options
+    of the format name the collection, which takes the five tweet fields.
+    """
+    if path is None:
+        tweets.select(*TWEET_FIELDS).write.mode("append").format(fmt).options(**(options or {})).save()
+        return
+    writer = balanced_by_day(to_store_rows(tweets)).write.mode("append").format(fmt).options(**(options or {}))
+    writer.partitionBy(STORE_PARTITION).save(path)
 
 
-def read_store_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read a day-partitioned store back; one that nothing was written to yet has no rows."""
+def read_store_layout(spark: SparkSession, path: str | None, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read a store back as ``append_store`` wrote it; a folder that nothing was written to yet has no rows."""
+    if path is None:
+        return spark.read.format(fmt).options(**(options or {})).load().select(*TWEET_FIELDS)
     if not exists(spark, path):
         return spark.createDataFrame([], STORED_TWEET)
-    return spark.read.schema(STORED_TWEET).parquet(path)
+    return spark.read.schema(STORED_TWEET).format(fmt).options(**(options or {})).load(path)
+
+
+def staged(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and read it back, so that later steps do not repeat the work behind it."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -66,19 +66,23 @@ def read_search_requests(spark: SparkSession, tables_dir: str, name: str = "sear
     return as_utc_timestamp(df, "received_at")
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, dict]:
+    """Folder that a file stream of a named table watches, and the options that pick its files."""
+    path = table_path(tables_dir, name)
+    return (path, {}) if is_directory(spark, path) else (tables_dir, {"pathGlobFilter": f"{name}.parquet"})
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A named Parquet table read as a file stream (new files become new micro-batches).
 
     A table stored as a single file is streamed from its folder with a file
     name filter, because a file stream source watches folders.
     """
-    path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema)
+    path, options = stream_location(spark, tables_dir, name)
+    reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if is_directory(spark, path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 # Upper bound on the tasks a small input is spread over.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ def history_and_messages(history: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: int = LEADERBOARD_SIZE,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, send: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Keep per-user counts as stream state and publish the top ``k`` after each micro-batch.
 
     The state holds one counter per user, partitioned across tasks, and
@@ -39,6 +41,10 @@ def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: i
     ranks the same candidates.  Nothing is published while there are no
     rows.  A snapshot of ``k`` users cannot tell who came next, so a query
     that goes on from its checkpoint may lower ``k`` but not raise it.
+
+    ``send`` also gets each snapshot as a row with a ``value``, for example
+    to pass it to ``chirpflow.sources.topics.publish``.  A batch that is
+    retried sends its snapshot again.
     """
     _check_size(tweets.sparkSession, f"{checkpoint.rstrip('/')}-size", k)
 
@@ -63,7 +69,10 @@ def live_leaderboard(tweets: DataFrame, snapshot_dir: str, checkpoint: str, k: i
         )
         snapshot = pack_snapshot(rank_top(candidates, k)).take(1)
         if snapshot:
-            write_batch(spark.createDataFrame(snapshot, "value string"), snapshot_dir, batch_id)
+            values = spark.createDataFrame(snapshot, "value string")
+            write_batch(values, snapshot_dir, batch_id)
+            if send:
+                send(values)
             published[:] = [p for p in published if p[0] < batch_id][-1:] + [(batch_id, snapshot[0].value)]
 
     writer = count_by_user(tweets).writeStream.outputMode("update").foreachBatch(publish)

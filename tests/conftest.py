@@ -40,6 +40,7 @@ def spark():
         .appName("chirpflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-Xss32m")
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )

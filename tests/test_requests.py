@@ -101,3 +101,23 @@ def test_validation_on_table_agrees_with_python_rules(spark, odd_dir):
             assert not compiled, body
         if v.valid and v.by != "retweets":
             assert v.query == body["queryText"]
+
+
+def test_many_searches_read_the_store_as_often_as_few(spark, sf001):
+    store = read_store(spark, sf001)
+
+    def answered(n):
+        # Ranges that begin and end within a day, on one day, on a day's edge, or are open.
+        ranges = [(None, None), (dt.datetime(2011, 4, 1, 7, 30), dt.datetime(2011, 5, 2, 18)),
+                  (dt.datetime(2011, 4, 9, 1), dt.datetime(2011, 4, 9, 20)), (dt.datetime(2011, 4, 3), None)]
+        data = [(str(i), by, q, *ranges[i % 4]) for i, (by, q) in enumerate(
+            [("text", f"a{{1}}{chr(98 + i % 24)}|x{{{i + 1}}}") for i in range(n)] + [("user", "^a"), ("user", "o"), ("retweets", "3"), ("retweets", "5")])]
+        df = spark.createDataFrame(data, "search_key string, by string, query string, start timestamp, end timestamp")
+        return data, req.answer_searches(store, df)
+
+    few, many = answered(12), answered(240)
+    scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for _, df in (few, many)]
+    assert scans[0] == scans[1] > 0
+    data, df = few
+    expected = sorted(((key, *r) for key, *search_ in data for r in search.search_trend(store, *search_).collect()), key=repr)
+    assert rows(df) == expected

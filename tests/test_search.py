@@ -7,6 +7,7 @@ import json
 import pytest
 
 from chirpflow.operators import leaderboard, search
+from chirpflow.plans import store as plans
 from chirpflow.schemas import TWEET
 from tests.helpers import ordered_rows, ts
 
@@ -111,3 +112,9 @@ def test_leaderboard_snapshot_and_shares(tweets):
 def test_empty_leaderboard_publishes_nothing(spark):
     empty = spark.createDataFrame([], TWEET)
     assert leaderboard.pack_snapshot(leaderboard.top_users(empty)).count() == 0
+
+
+def test_pattern_that_needs_a_deep_stack(spark, sf01):
+    # An ambiguous repeated group recurses once per character; the session's thread stack is sized for it.
+    deep = plans.filter_text(spark, sf01, "(?:good|bad|.)*!!!!").count()
+    assert deep == plans.filter_text(spark, sf01, "!!!!").count()

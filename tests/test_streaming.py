@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chirpflow.operators import leaderboard, search
@@ -13,6 +14,7 @@ from chirpflow.operators.messages import decode_messages, quarantine
 from chirpflow.plans import history, live, requests, snapshots
 from chirpflow.schemas import MESSAGE, STORE_EXPORT
 from chirpflow.sources.tables import read_messages, read_store
+from chirpflow.sources.topics import publish
 from chirpflow.streaming import ingest, relay, trend
 from chirpflow.streaming import leaderboard as live_board
 from chirpflow.streaming.batches import run_to_end
@@ -199,19 +201,28 @@ def test_leaderboard_recovers_when_a_batch_is_retried(spark, scratch):
     feed = Feed(spark, scratch)
     feed.add("history", [_store_row(i, "ann", 6) for i in range(2)], STORE_EXPORT)
     feed.add("messages", [_message(1, "bob", 7), _message(2, "bob", 7), _message(3, "bob", 8)], MESSAGE)
-    tweets = live_board.history_and_messages(feed.stream("history", STORE_EXPORT), feed.stream("messages", MESSAGE))
-    run_to_end(live_board.live_leaderboard(tweets, f"{scratch}/snapshots", f"{scratch}/ck", 20))
-    published = spark.read.parquet(f"{scratch}/snapshots").collect()
-    # Publishing the same batch again must leave one snapshot per batch with the same value.
-    last = max(published, key=lambda r: r.batch_id)
-    from chirpflow.streaming.batches import write_batch
-
-    write_batch(spark.createDataFrame([(last.value,)], "value string"), f"{scratch}/snapshots", last.batch_id)
-    again = spark.read.parquet(f"{scratch}/snapshots").collect()
-    assert sorted((r.batch_id, r.value) for r in again) == sorted((r.batch_id, r.value) for r in published)
-    assert json.loads(live_board.latest_snapshot(spark, f"{scratch}/snapshots").collect()[0].value) == [
-        {"user": "bob", "count": 3}, {"user": "ann", "count": 2}
-    ]
+    topic = f"{scratch}/topic"
+    sent = []
+
+    def send(values):
+        sent.append(values.first().value)
+        if len(sent) == 2:
+            raise OSError("made up for the test: the topic is away")
+        publish(values, topic)
+
+    def run():
+        tweets = live_board.history_and_messages(feed.stream("history", STORE_EXPORT), feed.stream("messages", MESSAGE))
+        run_to_end(live_board.live_leaderboard(tweets, f"{scratch}/snapshots", f"{scratch}/ck", 20, send=send))
+
+    run()
+    feed.add("messages", [_message(4, "ann", 8), _message(5, "ann", 8)], MESSAGE)
+    with pytest.raises(StreamingQueryException):
+        run()
+    run()
+    assert len(sent) == 3 and sent[1] == sent[2]
+    assert json.loads(sent[2]) == [{"user": "ann", "count": 4}, {"user": "bob", "count": 3}]
+    assert sorted(r.value for r in spark.read.text(topic).collect()) == sorted([sent[0], sent[2]])
+    assert sorted(r.value for r in spark.read.parquet(f"{scratch}/snapshots").collect()) == sorted([sent[0], sent[2]])
 
 
 def test_compacted_counts_equal_all_batches(spark, sf001, scratch):

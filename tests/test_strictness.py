@@ -9,9 +9,12 @@ from chirpflow.functions import json
 from chirpflow.functions.dates import parse_archive_date, parse_wire_date
 from chirpflow.operators.activity import approx_top_users
 from chirpflow.operators.requests import search_key
+from chirpflow.schemas import TWEET_FIELDS
 from chirpflow.sources.store import append_store, read_store_layout
+from chirpflow.sources.tables import read_store
 from chirpflow.streaming.batches import run_to_end
 from chirpflow.streaming.leaderboard import live_leaderboard
+from tests.helpers import rows
 
 
 def test_second_sixty_is_no_time(spark):
@@ -49,6 +52,15 @@ def test_an_empty_store_reads_as_no_rows(spark, scratch):
     assert read_store_layout(spark, f"{scratch}/store").count() == 0
 
 
+def test_stores_in_other_formats(spark, sf001, scratch):
+    tweets = read_store(spark, sf001)
+    append_store(tweets, f"{scratch}/orc", fmt="orc", options={"compression": "zlib"})
+    append_store(tweets, None, fmt="orc", options={"path": f"{scratch}/named"})
+    expected = rows(tweets.select(*TWEET_FIELDS))
+    assert rows(read_store_layout(spark, f"{scratch}/orc", fmt="orc").select(*TWEET_FIELDS)) == expected
+    assert rows(read_store_layout(spark, None, fmt="orc", options={"path": f"{scratch}/named"})) == expected
+
+
 def test_a_leaderboard_does_not_grow_on_its_checkpoint(spark, scratch):
     spark.sql("SELECT 'u' AS user").write.parquet(f"{scratch}/in")
     stream = spark.readStream.schema("user string").parquet(f"{scratch}/in")

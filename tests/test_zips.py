@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import time
 import zipfile
 
 import pytest
@@ -80,3 +81,11 @@ def test_csv_archive_folder_round_trip(spark, scratch):
     assert [r.record for r in got] == records
     assert [r.n_fields for r in got] == [6, 0, 6, 2]
     assert got[0].text == 'a, "b"' and got[2].text == "two\nlines"
+
+
+def test_a_quote_that_never_closes_is_cut_in_linear_time():
+    # Made-up records: the second one opens a quote that no later line closes.
+    lines = ["a,b", '"c,d', *["e,f"] * 40_000]
+    before = time.process_time()
+    assert list(iter_records(lines)) == ["a,b", "\n".join(lines[1:])]
+    assert time.process_time() - before < 3
