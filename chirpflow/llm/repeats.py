@@ -209,7 +209,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     packed = written(map_batches(docs, selected, "row_id long, place array<long>, gram array<long>"), "passage_anchors")
     single = packed.select("row_id", F.inline(F.arrays_zip("place", "gram")))
-    repeated = single.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Written first, so that a k-gram that very many suffixes share is split over tasks in the join.
+    repeated = written(single.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "passage_grams")
     places = written(single.join(repeated, "gram", "left_semi").groupBy("row_id").agg(F.collect_list("place").alias("places")), "passage_places")
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
     runs = docs.join(places, "row_id").select("row_id", "body", "places").mapInArrow(_runs(max(64, total // MERGED_SUFFIXES)), RUN)
