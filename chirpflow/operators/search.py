@@ -126,6 +126,13 @@ def search_trend(tweets: DataFrame, by, query, start=None, end=None) -> DataFram
     return count_by_day(tweets.where(cond))
 
 
+def hourly_trend(tweets: DataFrame, by, query, start=None, end=None) -> DataFrame:
+    """Counts of the tweets a search matches per UTC hour, in time order; null dates form the first row."""
+    cond = search_condition(tweets.sparkSession, by, query, start, end, _day_column(tweets))
+    hours = tweets.where(cond).groupBy(F.date_trunc("hour", "date").alias("hour"))
+    return hours.agg(F.count(F.lit(1)).alias("count")).orderBy(F.asc_nulls_first("hour"))
+
+
 def combined_condition(spark: SparkSession, text_pattern=None, user_pattern=None, retweets=None,
                        start=None, end=None, day_column: str | None = None) -> Column:
     """All given search conditions together; no condition at all matches every row."""

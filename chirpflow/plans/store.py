@@ -37,6 +37,18 @@ GROUP BY ALL ORDER BY year NULLS FIRST, month NULLS FIRST, day NULLS FIRST
 """
 
 
+def hourly_trend(spark: SparkSession, tables_dir: str, by="text", query="good", start=None, end=None) -> DataFrame:
+    """Hourly counts of the stored tweets a search matches, for charts of a few days."""
+    return search.hourly_trend(_store(spark, tables_dir), by, query, start, end)
+
+
+HOURLY_TREND_SQL = """
+SELECT date_trunc('hour', date) AS hour, count(*) AS count
+FROM tweet_store WHERE regexp_matches(text, 'good', 'i')
+GROUP BY ALL ORDER BY hour NULLS FIRST
+"""
+
+
 def search_in_range(spark: SparkSession, tables_dir: str, by="user", query="^[a-f]",
                     start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """A search restricted to an inclusive date range (a bare date is its midnight)."""

@@ -15,6 +15,7 @@ CASES = [
     (store.filter_user, store.FILTER_USER_SQL),
     (store.filter_retweets, store.FILTER_RETWEETS_SQL),
     (store.filter_date_range, store.FILTER_DATE_RANGE_SQL),
+    (store.hourly_trend, store.HOURLY_TREND_SQL),
     (store.count_by_day, store.COUNT_BY_DAY_SQL),
     (store.count_by_user, store.COUNT_BY_USER_SQL),
     (store.trend_page, store.TREND_PAGE_SQL),

@@ -118,3 +118,13 @@ def test_pattern_that_needs_a_deep_stack(spark, sf01):
     # An ambiguous repeated group recurses once per character; the session's thread stack is sized for it.
     deep = plans.filter_text(spark, sf01, "(?:good|bad|.)*!!!!").count()
     assert deep == plans.filter_text(spark, sf01, "!!!!").count()
+
+
+def test_hours_add_up_to_days(spark, odd_dir):
+    for arguments in ({}, {"by": "retweets", "query": 3, "start": "2011-04-01T05:30:00"}):
+        days = {}
+        for hour, count in plans.hourly_trend(spark, odd_dir, **arguments).collect():
+            day = (hour.year, hour.month, hour.day) if hour else (None, None, None)
+            days[day] = days.get(day, 0) + count
+        expected = plans.search_trend(spark, odd_dir, **({"query": "good"} | arguments)).collect()
+        assert days == {(r.year, r.month, r.day): r["count"] for r in expected}
