@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html import unescape
+from html import escape, unescape
 from itertools import zip_longest
 
 import pyarrow as pa
@@ -22,7 +22,9 @@ from chirpflow.llm.tables import map_batches
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is plain text up to their end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas svg".split())
+UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas".split())
+# Elements that may stand in a head; anything else ends it.
+HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 # Line ends around a block; two give a blank line.
 BLOCKS = dict.fromkeys("address article aside body center details dialog dd div dt fieldset figcaption figure footer form header "
                        "hgroup html legend li main nav option optgroup section summary".split(), 1)
@@ -35,6 +37,11 @@ PARENTS = {"td": GROUPS | {"tr", "table"}, "th": GROUPS | {"tr", "table"}, "tr":
 # The start of these ends an open element of the same list or choice; the start of any other block ends a paragraph.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "optgroup": ("option", "optgroup")}
 LISTS = frozenset("ul ol menu dl select".split())
+# Parts of an svg that are not drawn where they stand.
+UNDRAWN = frozenset("defs symbol clippath mask pattern marker desc metadata".split())
+# The start of these ends an open svg.
+NOT_IN_SVG = TABLE | LISTS | frozenset(BLOCKS) | frozenset(
+    "b big br code em embed font head hr i img listing meta nobr ruby s small span strike strong sub sup tt u var".split())
 _TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _NAME = re.compile("</?[a-zA-Z]")
@@ -132,10 +139,11 @@ class _Page:
     """
 
     def __init__(self) -> None:
-        self.open: list[tuple[str, dict, bool]] = []  # name, attributes, whether it hides its text
+        self.open: list[tuple[str, dict, int, str]] = []  # name, attributes, what it adds to hidden, the drawing it stands in
         self.in_cell = [Counter()]  # open names since each enclosing table part
         self.in_list = [Counter()]  # open names since each enclosing list
         self.hidden = 0
+        self.drawing = ""  # "svg" among shapes, "text" in a text of an svg
         self.flows = [_Flow()]
         self.tables: list[_Table] = []
         self.lists: list[int | None] = []  # number of the last item, None for bullets
@@ -143,6 +151,8 @@ class _Page:
         self._limits: list[str] = []  # the enclosing tables and cells
 
     def text(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and _BLANKS.sub("", data):
+            self._close()
         if self.hidden:
             return
         if self.pre:
@@ -150,16 +160,30 @@ class _Page:
         else:
             self.flows[-1].text(unescape(data))
 
-    def start(self, name: str, given: str) -> None:
-        attributes = {m[1].lower(): unescape((m[2] or "").strip("\"'")) for m in _ATTRIBUTE.finditer(given)} if given.strip(" /") else {}
+    def start(self, name: str, given: str) -> bool:
+        """Open an element; true if its tag closes it too, as only those of an svg can."""
+        if self.open and self.open[-1][0] == "head" and name not in HEAD:
+            self._close()
+        found = list(_ATTRIBUTE.finditer(given)) if given.strip(" /") else []
+        attributes = {m[1].lower(): unescape((m[2] or "").strip("\"'")) for m in found}
         hides = name in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style", "")))
+        if self.drawing and name in NOT_IN_SVG:
+            while self.drawing:
+                self._close()
+        if self.drawing or name == "svg":
+            # A slash at the end of an unquoted value belongs to the value.
+            closed = given.endswith("/") and not (found and found[-1][2] and found[-1].end() == len(given))
+            self._draw(name, attributes, hides)
+            if closed:
+                self._close()
+            return closed
         if name in VOID:
             if not self.hidden and not hides:
                 self._void(name, attributes)
-            return
+            return False
         if name in PARENTS:
             if not self.tables:
-                return
+                return False
             while self.open[-1][0] not in PARENTS[name]:
                 self._close()
             if name in ("td", "th") and self.open[-1][0] != "tr":
@@ -171,6 +195,22 @@ class _Page:
                     pass
         if self.hidden or hides or name in BLOCKS or name in LISTS or name in TABLE:
             self._open(name, attributes, hides)
+        return False
+
+    def _draw(self, name: str, attributes: dict, hides: int) -> None:
+        """Open an svg or a part of it; only its texts and the HTML in it are read."""
+        hides = hides or name in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") in ("hidden", "collapse")
+        if self.drawing and self.open[-1][0] == "switch":
+            # One child of a switch is drawn: the first.
+            hides = hides or "" in self.open[-1][1]
+            self.open[-1][1][""] = ""
+        shows = self.drawing == "svg" and name in ("text", "foreignobject")
+        self._open(name, attributes, hides + (name == "svg" and self.drawing != "svg") - shows)
+        if name == "svg":
+            self.drawing = "svg"
+        elif shows:
+            self.drawing = "text" if name == "text" else ""
+            self.flows[-1].space = True
 
     def end(self, name: str) -> None:
         if name == "br":
@@ -198,8 +238,8 @@ class _Page:
         elif name == "input" and attributes.get("type", "").lower() in ("submit", "button", "reset"):
             flow.text(f" {attributes.get('value', '')} ")
 
-    def _open(self, name: str, attributes: dict, hides: bool) -> None:
-        self.open.append((name, attributes, hides))
+    def _open(self, name: str, attributes: dict, hides: int) -> None:
+        self.open.append((name, attributes, hides, self.drawing))
         self.in_cell[-1][name] += 1
         self.in_list[-1][name] += 1
         self.hidden += hides
@@ -231,7 +271,10 @@ class _Page:
             flow.indents.append(" " * len(marker))
 
     def _close(self) -> str:
-        name, attributes, hides = self.open.pop()
+        name, attributes, hides, around = self.open.pop()
+        if around == "svg" != self.drawing:
+            self.flows[-1].space = True
+        self.drawing = around
         if name in CELLS or name == "table" or name in LISTS:
             self.in_list.pop()
         if name in CELLS or name == "table":
@@ -286,6 +329,11 @@ def visible_text(html: str) -> str:
             end = html.find("-->", start + 4)
             at = len(html) if end < 0 else end + 3
             continue
+        if page.drawing and html.startswith("<![CDATA[", start):
+            end = html.find("]]>", start)
+            page.text(escape(html[start + 9:end if end >= 0 else len(html)]))
+            at = len(html) if end < 0 else end + 3
+            continue
         if html[start + 1:start + 2] in ("!", "?"):
             end = html.find(">", start)
             at = len(html) if end < 0 else end + 1
@@ -305,8 +353,8 @@ def visible_text(html: str) -> str:
         if found[1]:
             page.end(name)
             continue
-        page.start(name, found[3])
-        if name in RAW:
+        closed = page.start(name, found[3])
+        if name in RAW and not closed:
             close = re.compile(f"</{name}(?=[\\s/>])", re.I).search(html, at)
             end = close.start() if close else len(html)
             page.text(html[at:end])
@@ -317,7 +365,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """``doc_id`` and ``text``, the visible text of every page.
 
     Missing end tags are implied, a tag that never closes ends the page, scripts, styles and hidden elements are
-    left out, and unknown or broken markup never stops a page.  A null or
+    left out, of drawings only the text is kept, and unknown or broken markup never stops a page.  A null or
     empty page has an empty text.  Other columns of the input are not read.
     """
     source = pages.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))

@@ -129,6 +129,21 @@ def test_page_layout():
         html_text.visible_text(broken)
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<head><title>no</title><meta charset=x><body>seen", "seen"),
+    ("<html><head><noscript><img src=x></noscript><style>p {}</style> <p>seen", "seen"),
+    ("<head><title>no</title>seen <b>too</b>", "seen too"),
+    ("<head><link rel=x><span>seen</span>", "seen"),
+    ("<div>a <svg class='x'/> b</div>", "a b"),
+    ("<svg><title/><defs><text>no</text></defs><g>no<text x=1>one</text><text>t<tspan>wo</tspan></text></g></svg> end", "one two end"),
+    ("<div hidden><svg><text>no</text></svg></div><svg><svg><text><![CDATA[1 > 0]]></text></svg></svg>", "1 > 0"),
+    ("<svg><switch><foreignObject><p>one</p></foreignObject><text>no</text></switch></svg>", "one"),
+    ("<svg><path d=a/><p>seen", "seen"),
+])
+def test_hidden_parts_of_a_page_end(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_toxicity_learns_gapped_insults(spark):
     # Invented insults and filler words.
     rows = [(i, f"some plain words number {i} " + ("you grobnik" if i % 4 == 0 else "you friend"), int(i % 4 == 0)) for i in range(200)]
