@@ -42,10 +42,11 @@ UNDRAWN = frozenset("defs symbol clippath mask pattern marker desc metadata".spl
 # The start of these ends an open svg.
 NOT_IN_SVG = TABLE | LISTS | frozenset(BLOCKS) | frozenset(
     "b big br code em embed font head hr i img listing meta nobr ruby s small span strike strong sub sup tt u var".split())
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+# Only directly after "=" does a quote start a value, in which ">" is text; one that never closes is part of a name.
+_ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+)?+""")
+_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE.pattern})*+)>")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _NAME = re.compile("</?[a-zA-Z]")
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s"'>]++))?""")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 # Columns are padded up to this width; a longer cell pushes the next one to the right.
@@ -344,7 +345,7 @@ def visible_text(html: str) -> str:
             continue
         found = tag.match(html, start)
         if not found:
-            # A quote is never closed from here on, so quotes no longer protect a ">".
+            # Every ">" from here on stands in a quoted value, so quotes no longer protect one.
             tag = _LOOSE_TAG
             found = tag.match(html, start)
         if not found:

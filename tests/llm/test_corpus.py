@@ -144,6 +144,16 @@ def test_hidden_parts_of_a_page_end(page, text):
     assert html_text.visible_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<img alt='Bob's house'>I don't <b>know</b> it", "I don't know it"),
+    ("""<p class="a"">5" wide</p><p title = 'a > b' id=c"d>6" high""", '5" wide\n\n6" high'),
+    ("""<a href="x>one</a> 'two'""", "one 'two'"),
+    ("<div title='a'b' hidden>no</div>yes", "yes"),
+])
+def test_stray_quotes_in_tags(page, text):
+    assert html_text.visible_text(page) == text
+
+
 def test_toxicity_learns_gapped_insults(spark):
     # Invented insults and filler words.
     rows = [(i, f"some plain words number {i} " + ("you grobnik" if i % 4 == 0 else "you friend"), int(i % 4 == 0)) for i in range(200)]
