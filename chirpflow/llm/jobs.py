@@ -20,8 +20,7 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in an order that mixes the sources by tempered weights: doc_id, source, slot, place."""
     docs = documents(spark, tables_dir).select("doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size"))
-    weights = mixing.tempered_weights(docs, F.col("size"))
-    mixed = mixing.mix_sources(docs, weights, size=F.col("size"))
+    mixed = mixing.mix_sources(docs, size=F.col("size"))
     return mixed.select("doc.doc_id", "doc.source", "slot", "place")
 
 

@@ -43,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """All documents, laid out so that every run of files mixes the sources by tempered weights."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     total = docs.agg(F.sum(size)).first()[0] or 0
-    mixed = mixing.mix_sources(docs, mixing.tempered_weights(docs, size), size=size)
+    mixed = mixing.mix_sources(docs, size=size)
     return mixing.in_order(mixed, -(-total // mixing.BLOCK_BYTES), FILE_BYTES // mixing.BLOCK_BYTES)
 
 

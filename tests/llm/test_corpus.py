@@ -104,6 +104,18 @@ def test_every_row_is_mixed_once(docs):
     assert sorted(r.doc.doc_id for r in out) == sorted([*range(len(TEXTS)), 6])
 
 
+def test_many_sources_keep_their_weights(spark):
+    # A third of the rows has no source, 600 sources share the rest.
+    rows = spark.range(36_000).selectExpr("id as doc_id", "if(id % 3 = 0, null, concat('s', id % 600 + if(id % 7 = 0, 600, 0))) as source")
+    out = [r.doc for r in mixing.mix_sources(rows, block=4).orderBy("slot", "place").collect()]
+    assert sorted(d.doc_id for d in out) == list(range(36_000))
+    sizes = Counter(d.source for d in out)
+    total = sum(n**mixing.TEMPER for n in sizes.values())
+    early = Counter(d.source for d in out[:9000])
+    assert abs(early[None] / 9000 - sizes[None]**mixing.TEMPER / total) < 0.01
+    assert all(abs(early[k] - 9000 * n**mixing.TEMPER / total) < 10 for k, n in sizes.items() if k)
+
+
 def test_shards_are_gapless(docs):
     out = sharding.shard_documents(docs, 3).collect()
     assert len(out) == len(TEXTS) + 1
