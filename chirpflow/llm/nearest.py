@@ -66,18 +66,20 @@ def _scores(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 
 
 def _solve(k: int, dims: int, schema: StructType):
-    """Best k candidates of a group for each query that was sent to it."""
+    """Best k candidate ids of a group for each query that was sent to it."""
 
     def solve(candidates: pa.Table, queries: pa.Table) -> pa.Table:
         candidates = candidates.sort_by("vec_id")
-        ids, asked = candidates["vec_id"].to_pylist(), queries["vec_id"].to_pylist()
-        place: dict = {}
-        for i, v in enumerate(ids):
-            place.setdefault(v, []).append(i)
+        every, asked = candidates["vec_id"].to_pylist(), queries["vec_id"].to_pylist()
+        firsts = [i for i, v in enumerate(every) if not i or v != every[i - 1]]
+        ids = [every[i] for i in firsts]
+        place = {v: i for i, v in enumerate(ids)}
         rows, wanted = _matrix(candidates["vector"].to_pylist(), dims), _matrix(queries["vector"].to_pylist(), dims)
         out: tuple[list, list, list] = ([], [], [])
         for start in range(0, len(asked) if ids else 0, 256):
             scores = _scores(wanted[start:start + 256], rows)
+            if len(ids) < len(every):
+                scores = np.maximum.reduceat(scores, firsts, axis=1)
             for query, own in zip(asked[start:start + 256], scores):
                 others = np.delete(np.arange(len(ids)), place.get(query, []))
                 values = own[others]
@@ -99,9 +101,12 @@ def _needed(pivots: np.ndarray, queries: dict, candidates: dict, k: int, slack:
     apart = np.sqrt(np.maximum(((pivots[:, None] - pivots[None]) ** 2).sum(axis=2), 0))
     pairs = []
     for i, radius in queries.items():
-        # A query's own row may be among the nearest, so one more bounds the k-th distance.
-        reach = np.sort(np.concatenate([radius + apart[i, j] + np.array(near) for j, (_, _, _, near) in candidates.items()]))
-        limit = reach[k] if len(reach) > k else np.inf
+        # Ids count once, and a query's own may be among the nearest, so one more bounds the k-th distance.
+        reach: dict = {}
+        for j, (_, _, _, near) in candidates.items():
+            for v, distance in near:
+                reach[v] = min(reach.get(v, np.inf), radius + apart[i, j] + distance)
+        limit = sorted(reach.values())[k] if len(reach) > k else np.inf
         for j, (_, low, high, _) in candidates.items():
             if apart[i, j] - radius - limit - slack <= high and low <= apart[i, j] + radius + limit + slack:
                 pairs.append((i, j))
@@ -110,12 +115,13 @@ def _needed(pivots: np.ndarray, queries: dict, candidates: dict, k: int, slack:
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
                     pivots: int = PIVOTS) -> DataFrame:
-    """The k rows with the highest inner product for every query row, over all other rows.
+    """The k ids with the highest inner product for every query id, over all other ids.
 
     ``is_query`` tells query rows by ``vec_id``.  Returns ``query_id``,
     ``rank`` from 1, ``vec_id`` and ``score``, fewer than k rows where there
-    are fewer candidates; ties go to the smaller id.  Rows with the query's
-    own id are no candidates.  Vectors that are null or hold a null or
+    are fewer candidates; ties go to the smaller id.  Repeated rows count
+    once, and where an id has several vectors, the highest inner product of
+    any of them is its score, as query and as candidate.  Vectors that are null or hold a null or
     non-finite component take no part; shorter vectors count as padded with
     zeros.  Other columns of the input are not read.
     """
@@ -140,11 +146,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
 
         return assign
 
-    queries = written(map_batches(whole.where(is_query), assigned(False), schema), "query_cells")
+    queries = written(map_batches(whole.where(is_query).select("vec_id", "vector").distinct(), assigned(False), schema), "query_cells")
     candidates = written(map_batches(whole, assigned(True), schema), "candidate_cells")
     nearest = Window.partitionBy("cell").orderBy("distance")
-    close = candidates.select("cell", "distance").withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
-    close = {r["cell"]: r["near"] for r in close.groupBy("cell").agg(F.collect_list("distance").alias("near")).collect()}
+    close = candidates.groupBy("cell", "vec_id").agg(F.min("distance").alias("distance"))
+    close = close.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= k + 1)
+    close = {r["cell"]: r["near"] for r in close.groupBy("cell").agg(F.collect_list(F.struct("vec_id", "distance")).alias("near")).collect()}
     summary = candidates.groupBy("cell").agg(F.count("*").alias("n"), F.min("distance").alias("low"), F.max("distance").alias("high")).collect()
     groups = {r["cell"]: (r["n"], r["low"], r["high"], close[r["cell"]]) for r in summary}
     radii = queries.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).collect()
@@ -163,5 +170,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     key = ["target", "part", "block"]
     result = StructType().add("query_id", whole.schema["vec_id"].dataType).add("vec_id", whole.schema["vec_id"].dataType).add("score", "long")
     found = filed.groupBy(*key).cogroup(sent.groupBy(*key)).applyInArrow(_solve(k, dims, result), result)
+    # Dealt by query once, for both the best score of each pair and the ranks.
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -104,6 +104,22 @@ def test_every_row_is_mixed_once(docs):
     assert sorted(r.doc.doc_id for r in out) == sorted([*range(len(TEXTS)), 6])
 
 
+def test_nearest_vectors_of_repeated_ids(spark):
+    rng = np.random.default_rng(2)
+    vectors = [(i, [float(x) for x in rng.normal(size=4)]) for i in [*range(200), *[0] * 3, *range(50, 90)]]
+    vectors += [vectors[0]] * 9 + [vectors[50]] * 5 + [vectors[7]] * 6
+    df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    best: dict = {}
+    for q, v in vectors:
+        for i, w in vectors if q % 50 == 0 else ():
+            if i != q:
+                score = int(np.floor(1024 * np.array(v)) @ np.floor(1024 * np.array(w)))
+                best.setdefault(q, {})[i] = max(score, best.get(q, {}).get(i, score))
+    expected = {(q, n, i, s) for q, found in best.items() for n, (i, s) in enumerate(sorted(found.items(), key=lambda x: (-x[1], x[0]))[:4], 1)}
+    out = nearest.nearest_vectors(df, F.col("vec_id") % 50 == 0, k=4, pivots=7).collect()
+    assert len(out) == len(expected) and {tuple(r) for r in out} == expected
+
+
 def test_many_sources_keep_their_weights(spark):
     # A third of the rows has no source, 600 sources share the rest.
     rows = spark.range(36_000).selectExpr("id as doc_id", "if(id % 3 = 0, null, concat('s', id % 600 + if(id % 7 = 0, 600, 0))) as source")
