@@ -32,8 +32,10 @@ SIGNIFICANT = 4.0
 STEMS = (5, 7)
 # Labelled texts the machine is fitted on, chosen by a hash of their id.
 TRAINING_TEXTS = 20_000
-# Matches weaker than this count as none; a word must hold most letters of a landmark to be compared at all.
-WEAKEST, COVERED = 0.6, 0.8
+# Matches weaker than this count as none.
+WEAKEST = 0.6
+# So many letters of a landmark are told apart when the words worth comparing are chosen; further ones count as shared.
+TOLD_APART = 12
 LONGEST = 24
 KEPT_WORDS = 150_000
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¡¿"
@@ -46,17 +48,19 @@ _SPELLED = re.compile(r"(?<!\S)\w(?:\s\w(?!\S)){2,}")
 def subsequence_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Kernel of pairs of words, given as rows of character codes padded with zeros."""
 
-    def sums(size: int) -> np.ndarray:
-        apart = np.arange(size)[:, None] - np.arange(size)
-        return np.where(apart > 0, DECAY ** np.maximum(apart - 1, 0), 0).astype(np.float32)
-
-    same = ((left[:, :, None] == right[:, None, :]) & (left[:, :, None] > 1)).astype(np.float32) * np.float32(DECAY**2)
-    before_left, before_right = sums(left.shape[1]), sums(right.shape[1]).T
+    left, right = left.T[:, None], right.T[None]
+    same = ((left == right) & (left > 1)).astype(np.float32) * np.float32(DECAY**2)
     ending, total = same, 0
     for length in (2, 3):
         # Extend every common subsequence by one later character in both words.
-        ending = same * (before_left @ ending @ before_right)
-        total = total + ending.sum(axis=(1, 2)) / np.float32(DECAY ** (2 * length))
+        for axis in (0, 1):
+            ended, before = np.moveaxis(ending, axis, 0), np.zeros_like(same)
+            sums = np.moveaxis(before, axis, 0)
+            for i in range(1, len(sums)):
+                sums[i] = sums[i - 1] * np.float32(DECAY) + ended[i - 1]
+            ending = before
+        ending = same * ending
+        total = total + ending.sum(axis=(0, 1)) / np.float32(DECAY ** (2 * length))
     return total
 
 
@@ -68,13 +72,32 @@ def _letters(codes: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(np.where(codes > 1, np.uint64(1) << (codes % 64).astype(np.uint64), np.uint64(0)), axis=1)
 
 
+def _reachable(landmark: np.ndarray, own: float) -> tuple[list[int], np.ndarray]:
+    """Letters of a landmark as bits, and for each set of them whether a word that shares no others can match.
+
+    Only subsequences of shared letters count, so by the Cauchy-Schwarz inequality no match exceeds the root of
+    the share that they have in the landmark's own kernel.
+    """
+    bits = list(dict.fromkeys(int(c) % 64 for c in landmark if c > 1))[:TOLD_APART]
+    at = np.array([bits.index(c % 64) if c > 1 and c % 64 in bits else TOLD_APART for c in landmark.tolist()])
+    shared = np.arange(1 << len(bits))[:, None] | 1 << TOLD_APART
+    left = np.where(shared >> at & 1, landmark, 0 * landmark + (landmark > 0))
+    return bits, np.sqrt(subsequence_kernel(left, left) / max(own, 1e-9)) >= WEAKEST - 1e-4
+
+
 class Matcher:
     """Similarity of words with the landmarks; solved words are remembered."""
 
     def __init__(self, landmarks: tuple[str, ...]) -> None:
         self.codes = _codes(list(landmarks), max(map(len, landmarks), default=1))
         self.own = subsequence_kernel(self.codes, self.codes)
-        self.letters = _letters(self.codes)
+        found = [_reachable(c, own) for c, own in zip(self.codes, self.own)]
+        most = max((len(bits) for bits, _ in found), default=0)
+        # Unused places hold a letter that is looked up but adds nothing.
+        self.bits = np.array([bits + [0] * (most - len(bits)) for bits, _ in found], np.uint64).reshape(len(found), most)
+        self.values = np.array([[1 << i if i < len(bits) else 0 for i in range(most)] for bits, _ in found], np.int64).reshape(len(found), most)
+        self.starts = np.cumsum([0, *(len(can) for _, can in found)])[:-1]
+        self.can_match = np.concatenate([can for _, can in found] or [np.zeros(0, bool)])
         self.matches: dict[str, tuple] = {}
 
     def _learn(self, words: list[str]) -> None:
@@ -84,15 +107,18 @@ class Matcher:
             bare = word.lower().strip(MARKS).translate(_GAPS)
             for start in range(0, max(1, len(bare) - LONGEST // 2), LONGEST // 2):
                 plain.setdefault(bare[start:start + LONGEST], []).append(word)
-        need = COVERED * np.bitwise_count(self.letters)
         for width, same in groupby(sorted((w for w in plain if len(w) > 1), key=len), key=len):
             parts = list(same)
             codes = _codes(parts, width)
-            near = np.bitwise_count(_letters(codes)[:, None] & self.letters) >= need
-            pairs = np.argwhere(near)
+            letters = _letters(codes)[:, None]
+            shared = np.tile(self.starts, (len(parts), 1))
+            for bit, value in zip(self.bits.T, self.values.T):
+                shared += (letters >> bit & np.uint64(1)).astype(np.int64) * value
+            pairs = np.argwhere(self.can_match[shared])
+            own = subsequence_kernel(codes, codes)
             for start in range(0, len(pairs), 4096):
                 i, j = pairs[start:start + 4096].T
-                size = np.sqrt(subsequence_kernel(codes[i], codes[i]) * self.own[j])
+                size = np.sqrt(own[i] * self.own[j])
                 value = subsequence_kernel(codes[i], self.codes[j]) / np.maximum(size, 1e-9)
                 for k in np.flatnonzero(value >= WEAKEST):
                     for word in plain[parts[i[k]]]:

@@ -192,6 +192,21 @@ def test_toxicity_learns_gapped_insults(spark):
     assert toxicity.with_score(labelled.limit(0), model).count() == 0
 
 
+def test_no_match_is_skipped():
+    # Invented words; every pair that the kernel accepts must be found.
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list("abcdeo*"), rng.integers(2, 9))) for _ in range(400)] + ["grob*ik"]
+    landmarks = ("abode", "baobab", "grobnik", "coda", "abcdefghijklmnopq")
+    found = toxicity.Matcher(landmarks).features(words)
+    for word, row in zip(words, found):
+        bare = word.strip(toxicity.MARKS).replace("*", "\x01")
+        for landmark, value in zip(landmarks, row):
+            a, b = (np.array([[ord(c) for c in w]]) for w in (bare or "\x01", landmark))
+            own = toxicity.subsequence_kernel(a, a)[0] * toxicity.subsequence_kernel(b, b)[0]
+            exact = toxicity.subsequence_kernel(a, b)[0] / max(own, 1e-9) ** 0.5
+            assert value == pytest.approx(exact if exact >= toxicity.WEAKEST else 0, abs=1e-4)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for made in (exact_dedup.exact_duplicates(none), simhash_dedup.near_duplicates(none), repeats.remove_repeats(none),
