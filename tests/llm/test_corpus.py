@@ -149,6 +149,14 @@ def test_personal_data(spark):
     assert row[1].base == row[1].added == []
 
 
+def test_account_numbers_end_with_their_country_s_length(spark):
+    # Specimen numbers, not real accounts.
+    numbers = ["ES79 2100 0813 6101 2345 6789", "BE68 5390 0754 7034", "GB82WEST12345698765432"]
+    text = f"{numbers[0]} EUR, {numbers[0]} {numbers[1]} BANK 12 {numbers[2]} GBP"
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).first()
+    assert [text[s.start:s.end] for s in row.added] == [numbers[0], *numbers]
+
+
 def test_page_layout():
     page = """<title>no</title><p>One <b>two<p>three<ul><li>a<li>b</ul><table><tr><td>long name<td>1<tr><td>x<td>2</table>
               <div style='display: none'>gone <span>too</span></div>end"""
