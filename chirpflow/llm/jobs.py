@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.llm import exact_dedup, html_text, mixing, nearest, personal_data, pieces, repeats, sharding, simhash_dedup, toxicity
+from chirpflow.llm import (backoff_model, exact_dedup, filter_audit, html_text, importance, mixing, nearest, personal_data, pieces, repeats, sharding,
+                           simhash_dedup, toxicity)
 from chirpflow.sources.tables import read_table
 
 
@@ -91,3 +92,24 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group, kept document and digest of every document."""
     return exact_dedup.exact_duplicates(documents(spark, tables_dir))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quarter of the documents with 20 words or more, drawn for their likeness to the benchmark's texts."""
+    weights = importance.importance_weights(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+    return importance.resample(weights, percent=25).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+# One document in LM_HELD_OUT is scored by the language model without being learned from.
+LM_HELD_OUT = 7
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by word pairs and by single words."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % LM_HELD_OUT == 2
+    return backoff_model.score_texts(documents(spark, tables_dir), held_out)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_filters(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
