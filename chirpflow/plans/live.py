@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chirpflow.schemas import SEARCH_REQUEST, STORE_EXPORT
+from chirpflow.schemas import ARCHIVE_RECORD, SEARCH_REQUEST, STORE_EXPORT
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.store import read_store_layout
 from chirpflow.sources.tables import read_store, stream_location, stream_table
 from chirpflow.sources.topics import publish, read_topic_stream
-from chirpflow.streaming import ingest, leaderboard, relay, requests, trend
+from chirpflow.streaming import ingest, leaderboard, relay, replay, requests, trend
 from chirpflow.streaming.batches import read_batches, run_to_end
 
 NAMES = {"store": "tweet_store", "messages": "tweet_messages", "snapshots": "snapshot_messages",
@@ -100,3 +100,25 @@ def live_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_to_end(query)
     answers = read_batches(spark, f"{run}/answers", "request_id bigint, year int, month int, day int, count bigint")
     return answers.select("request_id", "year", "month", "day", "count")
+
+
+def archive_replay(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Take the archive through the tweet topic into the store; returns the last leaderboard published on the way.
+
+    Without an accepted record nothing is published and there are no rows.
+    """
+    configure_session(spark)
+    return replay_archive(spark, tables_dir, new_run_dir(spark, "archive_replay"), k)
+
+
+def replay_archive(spark: SparkSession, tables_dir: str, run: str, k: int = 20, files_per_batch: int | None = None) -> DataFrame:
+    """Run or resume every step of a replay whose topic, store and checkpoints are in folder ``run``."""
+    records = stream_table(spark, tables_dir, "archive_records", ARCHIVE_RECORD, files_per_batch)
+    run_to_end(replay.publish_accepted(records, f"{run}/topic", f"{run}/checkpoints/topic"))
+    run_to_end(replay.write_rejected(records, f"{run}/rejects", f"{run}/checkpoints/rejects"))
+    if not replay.has_messages(spark, f"{run}/topic"):
+        return replay.last_leaders(spark, f"{run}/leaderboard")
+    messages = replay.topic_messages(spark, f"{run}/topic", files_per_batch)
+    run_to_end(replay.store_messages(messages, read_store(spark, tables_dir), f"{run}/store", f"{run}/checkpoints/store"))
+    run_to_end(replay.publish_leaders(_history(spark, tables_dir), messages, f"{run}/leaderboard", f"{run}/checkpoints/leaderboard", k))
+    return replay.last_leaders(spark, f"{run}/leaderboard")

@@ -53,6 +53,15 @@ TREND = T.StructType(
 # The stored collection as exported by the document store.
 STORE_EXPORT = T.StructType([T.StructField("_id", T.StringType())] + TWEET.fields)
 
+# Raw archive records with their place in their file.
+ARCHIVE_RECORD = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("record_no", T.LongType()),
+        T.StructField("record", T.StringType()),
+    ]
+)
+
 # The search request log.
 SEARCH_REQUEST = T.StructType(
     [
