@@ -53,3 +53,32 @@ def previous_row_value(df: DataFrame, group_cols: list[str], order_col: str, val
         .withColumn(out_col, F.coalesce(F.lag("_wrapped").over(inside), F.col("_carried")))
         .drop("_block", "_carried", "_wrapped")
     )
+
+
+def gap_runs(df: DataFrame, group_cols: list[str], order_col: str, gap: int, block: int = BLOCK,
+             sums: list[str] | None = None) -> DataFrame:
+    """Split each group's rows into runs whose order values lie at most ``gap`` apart.
+
+    Gives the group's columns, ``first`` and ``last`` order value of each
+    run, its ``rows`` and the sums of the named columns.  The order column
+    holds whole numbers and ``block`` is larger than ``gap``.  Runs are found
+    inside blocks; only those close enough to a block's border to go on in
+    the next one (two per block) are compared across blocks.
+    """
+    sums = sums or []
+    totals = [F.sum(c).alias(c) for c in ["rows", *sums]]
+
+    def numbered(rows: DataFrame, groups: list[str], begins: str, ends: str) -> DataFrame:
+        order = Window.partitionBy(*groups).orderBy(begins)
+        apart = F.col(begins) - F.lag(ends).over(order) > gap
+        return rows.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_run", F.sum("_new").over(order))
+
+    placed = df.select(*group_cols, *sums, F.col(order_col).alias("_at"), F.lit(1).alias("rows")).withColumn("_block", _block("_at", block))
+    inside = numbered(placed, [*group_cols, "_block"], "_at", "_at")
+    runs = inside.groupBy(*group_cols, "_block", "_run").agg(F.min("_at").alias("first"), F.max("_at").alias("last"), *totals)
+    start = F.col("_block") * block
+    open_ended = (F.col("first") < start + gap) | (F.col("last") >= start + block - gap)
+    columns = [*group_cols, "first", "last", "rows", *sums]
+    joined = numbered(runs.where(open_ended).select(columns), group_cols, "first", "last").groupBy(*group_cols, "_run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), *totals)
+    return runs.where(~open_ended).select(columns).unionByName(joined.select(columns))

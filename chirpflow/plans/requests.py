@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chirpflow.operators import delivery, search_log
 from chirpflow.operators import requests as req
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.store import write_table
-from chirpflow.sources.tables import read_search_requests, read_store
+from chirpflow.sources.tables import read_search_requests, read_store, read_store_writes
 
 
 def search_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,3 +45,44 @@ def search_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = req.validate_requests(read_search_requests(spark, tables_dir))
     write_table(validated.where("valid"), f"{run}/valid")
     return req.replay_requests(spark.read.parquet(f"{run}/valid"), read_store(spark, tables_dir))
+
+
+def search_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 10) -> DataFrame:
+    """Viewing sessions of open search pages, from their repeated polls."""
+    configure_session(spark)
+    return search_log.search_sessions(read_search_requests(spark, tables_dir), gap_seconds)
+
+
+SEARCH_SESSIONS_SQL = """
+SELECT client, body, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS polls
+FROM (SELECT *, sum(CASE WHEN pause <= INTERVAL 10 SECOND THEN 0 ELSE 1 END) OVER w AS session
+      FROM (SELECT *, received_at - lag(received_at) OVER w AS pause FROM search_requests
+            WINDOW w AS (PARTITION BY client, body ORDER BY received_at, request_id))
+      WINDOW w AS (PARTITION BY client, body ORDER BY received_at, request_id))
+GROUP BY client, body, session
+"""
+
+
+def search_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age of the newest tweet that valid search requests could see, per search kind."""
+    configure_session(spark)
+    valid = req.validate_requests(read_search_requests(spark, tables_dir), keep=["received_at"]).where("valid")
+    return search_log.search_latency(valid.select(F.col("by").alias("kind"), "received_at"), read_store_writes(spark, tables_dir))
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of topic messages that were never stored or were stored more than once."""
+    configure_session(spark)
+    return delivery.delivery_problems(read_store_writes(spark, tables_dir))
+
+
+DELIVERY_AUDIT_SQL = """
+WITH written AS (SELECT partition, "offset" AS o, count(*) AS n FROM store_writes GROUP BY ALL),
+every AS (SELECT partition, unnest(range(min(o), max(o) + 1)) AS o FROM written GROUP BY partition),
+bad AS (SELECT partition, o, coalesce(n, 0) AS n, CASE WHEN n IS NULL THEN 'missed' ELSE 'repeated' END AS problem
+        FROM every LEFT JOIN written USING (partition, o) WHERE n IS NULL OR n > 1)
+SELECT partition, min(o) AS first_offset, max(o) AS last_offset, problem, count(*) AS messages,
+       CAST(sum(greatest(n - 1, 0)) AS BIGINT) AS extra_writes
+FROM (SELECT *, o - row_number() OVER (PARTITION BY partition, problem ORDER BY o) AS run FROM bad)
+GROUP BY partition, problem, run
+"""

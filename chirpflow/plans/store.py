@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.operators import activity, leaderboard, quality, search
-from chirpflow.session import configure_session
+from chirpflow.operators import activity, leaderboard, mentions, quality, search, trending
+from chirpflow.session import configure_session, new_run_dir
+from chirpflow.sources.store import staged
 from chirpflow.sources.tables import read_store
 
 # Default arguments of the example searches.
@@ -290,3 +291,30 @@ GROUP BY id, date, "user", text, retweets"""
 def user_activity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quantiles of tweets per user."""
     return activity.user_activity_quantiles(_store(spark, tables_dir))
+
+
+def trending_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Each day's terms that stand out most from the week before."""
+    return trending.trending_terms(_store(spark, tables_dir), k)
+
+
+# Lower-casing a dotted capital I leaves its dot as a mark of its own; DuckDB's lower() would drop it.
+TRENDING_TERMS_SQL = r"""
+WITH posts AS (
+  SELECT day, term, count(*) AS posts
+  FROM (SELECT CAST(date AS DATE) AS day, unnest(list_distinct(list_transform(regexp_extract_all(text, '[\p{L}\p{M}\p{Nd}]+'), lambda t: lower(replace(t, 'İ', 'i̇'))))) AS term
+        FROM tweet_store WHERE date IS NOT NULL AND text IS NOT NULL) GROUP BY ALL),
+usual AS (
+  SELECT *, coalesce(sum(posts) OVER (PARTITION BY term ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 7 AS usual
+  FROM posts),
+scored AS (SELECT *, (posts - usual) / sqrt(usual + 1) AS score FROM usual)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY score DESC, posts DESC, term) AS INT) AS rank, term, posts, usual, score
+FROM scored WHERE day >= (SELECT CAST(min(date) AS DATE) + 7 FROM tweet_store WHERE text IS NOT NULL)
+QUALIFY rank <= 20
+"""
+
+
+def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence of every account, by who mentions it."""
+    tweets = _store(spark, tables_dir)
+    return mentions.mention_influence(tweets, lambda df: staged(df, new_run_dir(spark, "mention_influence")))

@@ -66,6 +66,12 @@ def read_search_requests(spark: SparkSession, tables_dir: str, name: str = "sear
     return as_utc_timestamp(df, "received_at")
 
 
+def read_store_writes(spark: SparkSession, tables_dir: str, name: str = "store_writes") -> DataFrame:
+    """The log of messages written to the store: partition, offset, arrived_at, stored_at."""
+    df = read_table(spark, tables_dir, name).select("partition", "offset", "arrived_at", "stored_at")
+    return as_utc_timestamp(df, "arrived_at", "stored_at")
+
+
 def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, dict]:
     """Folder that a file stream of a named table watches, and the options that pick its files."""
     path = table_path(tables_dir, name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chirpflow.plans import ingest, store
+from chirpflow.plans import ingest, requests, store
 from tests.helpers import duck, duck_rows, rows
 
 CASES = [
@@ -30,6 +30,9 @@ CASES = [
     (store.dedup_rows, store.DEDUP_STORE_SQL),
     (store.backfill_retweets, store.BACKFILL_RETWEETS_SQL),
     (store.case_variant_users, store.CASE_VARIANT_USERS_SQL),
+    (store.trending_terms, store.TRENDING_TERMS_SQL),
+    (requests.search_sessions, requests.SEARCH_SESSIONS_SQL),
+    (requests.delivery_audit, requests.DELIVERY_AUDIT_SQL),
     (ingest.store_day_layout, ingest.STORE_DAY_LAYOUT_SQL),
 ]
 
