@@ -47,7 +47,11 @@ _ATTRIBUTE = re.compile(r"""([^\s/>][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|[^
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{_ATTRIBUTE.pattern})*+)>")
 _LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 _NAME = re.compile("</?[a-zA-Z]")
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_HIDING = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+# What an invisible element adds to the hidden ones around a text; unlike those, its children can be visible again.
+DIM = 1 << 32
+_COMMENT = re.compile(r"<!--(?:-?>|(?s:.*?)(?:--!?>|\Z))")
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 # Columns are padded up to this width; a longer cell pushes the next one to the right.
 COLUMN_WIDTH = 60
@@ -104,31 +108,48 @@ class _Flow:
 
 
 class _Table:
+    """Cells by row and first column; columns that only wide cells pass over take no room."""
+
     def __init__(self) -> None:
-        self.rows: list[list[str]] = []
-        self.taken: dict[int, int] = {}  # columns that cells from above still fill
+        self.rows: list[list[tuple[int, str]]] = []
+        self.column = 0  # where the next cell of the last row goes
+        self.above: list[tuple[int, int, int]] = []  # columns that cells from above still fill: first, end, last row
+        self.next_above = 0
+        self.tall: list[tuple[int, int, int]] = []  # the same for cells of the last row
+
+    def add_row(self) -> None:
+        self.rows.append([])
+        self.above = sorted(span for span in self.above + self.tall if span[2] >= len(self.rows) - 1)
+        self.column, self.next_above, self.tall = 0, 0, []
 
     def add(self, text: str, columns: int, rows: int) -> None:
         if not self.rows:
-            self.rows.append([])
-        row = self.rows[-1]
-        while self.taken.get(len(row), 0) > 0:
-            self.taken[len(row)] -= 1
-            row.append("")
-        for i in range(columns):
-            if rows > 1:
-                self.taken[len(row)] = rows - 1
-            row.append("" if i else text)
+            self.add_row()
+        while self.next_above < len(self.above) and self.above[self.next_above][0] <= self.column:
+            self.column = max(self.column, self.above[self.next_above][1])
+            self.next_above += 1
+        self.rows[-1].append((self.column, text))
+        if rows > 1:
+            self.tall.append((self.column, self.column + columns, len(self.rows) + rows - 2))
+        self.column += columns
 
     def render(self) -> str:
         widths: dict[int, int] = {}
         for row in self.rows:
-            for i, cell in enumerate(row):
-                widths[i] = max(widths.get(i, 0), min(COLUMN_WIDTH, max(map(len, cell.split("\n")))))
+            for column, cell in row:
+                widths[column] = max(widths.get(column, 0), min(COLUMN_WIDTH, max(map(len, cell.split("\n")))))
+        offsets, offset = {}, 0
+        for column in sorted(widths):
+            offsets[column] = offset
+            offset += widths[column] + 2
         lines = []
         for row in self.rows:
-            for parts in zip_longest(*(cell.split("\n") for cell in row), fillvalue=""):
-                lines.append("  ".join(p.ljust(widths[i]) for i, p in enumerate(parts)).rstrip())
+            for parts in zip_longest(*(cell.split("\n") for _, cell in row), fillvalue=""):
+                line = ""
+                for (column, _), part in zip(row, parts):
+                    if part:
+                        line = (line + "  " if line else "").ljust(offsets[column]) + part
+                lines.append(line.rstrip())
         return "\n".join(line for line in lines if line)
 
 
@@ -167,7 +188,11 @@ class _Page:
             self._close()
         found = list(_ATTRIBUTE.finditer(given)) if given.strip(" /") else []
         attributes = {m[1].lower(): unescape((m[2] or "").strip("\"'")) for m in found}
-        hides = name in UNSEEN or "hidden" in attributes or bool(_HIDING.search(attributes.get("style", "")))
+        style = attributes.get("style", "")
+        hides = int(name in UNSEEN or "hidden" in attributes or bool(_HIDING.search(style)))
+        told, dim = _VISIBILITY.search(style), self.hidden >= DIM
+        if told and (told[1].lower() == "visible") == dim:
+            hides += -DIM if dim else DIM
         if self.drawing and name in NOT_IN_SVG:
             while self.drawing:
                 self._close()
@@ -179,7 +204,7 @@ class _Page:
                 self._close()
             return closed
         if name in VOID:
-            if not self.hidden and not hides:
+            if not self.hidden + hides:
                 self._void(name, attributes)
             return False
         if name in PARENTS:
@@ -253,7 +278,7 @@ class _Page:
         if name == "table":
             self.tables.append(_Table())
         elif name == "tr":
-            self.tables[-1].rows.append([])
+            self.tables[-1].add_row()
         elif name in CELLS:
             self.flows.append(_Flow())
         elif name in LISTS:
@@ -327,8 +352,7 @@ def visible_text(html: str) -> str:
         if start > at:
             page.text(html[at:start])
         if html.startswith("<!--", start):
-            end = html.find("-->", start + 4)
-            at = len(html) if end < 0 else end + 3
+            at = _COMMENT.match(html, start).end()
             continue
         if page.drawing and html.startswith("<![CDATA[", start):
             end = html.find("]]>", start)

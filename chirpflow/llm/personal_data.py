@@ -57,6 +57,7 @@ ADDED_KINDS = [
          "[A-Z][A-Z][0-9][0-9]", 0.9, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "[0-9]-[0-9][0-9]-[0-9]", 0.3, "ssn|social security"),
 ]
+SPANS_AT_ONCE = 128
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -101,9 +102,16 @@ def _spans(text: Column, kind: Kind, order: int) -> Column:
         counts = part["found"].isNotNull() & _confirmed(kind.name, part["found"]) & (score >= THRESHOLD)
         return F.struct(end.alias("at"), F.when(counts, F.concat(state["spans"], span.cast(span_type))).otherwise(state["spans"]).alias("spans"))
 
+    # Spans are gathered in blocks, since every addition copies the list that it extends.
     none = F.array().cast(span_type)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.hint), F.aggregate(parts, start, merge, lambda state: state["spans"])).otherwise(none)
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / SPANS_AT_ONCE).cast("int")), lambda i: F.slice(parts, i * SPANS_AT_ONCE + 1, SPANS_AT_ONCE))
+    start = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+
+    def merge_block(done: Column, block: Column) -> Column:
+        return F.concat(done, F.array(F.aggregate(block, F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans")), merge)))
+
+    spans = F.aggregate(blocks, start, merge_block, lambda done: F.flatten(F.transform(done, lambda block: block["spans"])))
+    return F.when(text.rlike(kind.hint), spans).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

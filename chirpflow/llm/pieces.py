@@ -37,7 +37,9 @@ UNKNOWN_PENALTY = 10.0
 # Solved words kept per Python process, and the longest word that is kept.
 KEPT_WORDS, KEPT_LENGTH = 200_000, 40
 # Words whose second choice costs at most this are looked at first for the n best segmentations of a text.
-CLOSE_GAP = 8.0
+CLOSE_GAP = 0.25
+# A piece of rank r in a merged vocabulary is as likely as 1 / (r + RANK_SHIFT), by the law of Zipf and Mandelbrot.
+RANK_SHIFT = 100
 # Words up to this length are solved many at a time; substrings are looked up by a polynomial of this base.
 BATCHED_LENGTH, BASE = 24, 0x9E3779B97F4A7C15
 CHANGES = "array<struct<score:double,changes:array<struct<at:int,n:int,ids:array<int>>>>>"
@@ -52,6 +54,18 @@ class Vocabulary(NamedTuple):
     controls: frozenset[int]
 
 
+def rank_scores(scores: list[float]) -> list[float]:
+    """Log probabilities of pieces whose scores are negative ranks; those of scores with fractions stay as they are.
+
+    Models built by merging pairs score a piece by when it was merged.  Such
+    ranks cannot be added up, but frequent pieces are merged early.
+    """
+    if any(s != int(s) for s in scores):
+        return scores
+    chances = 1 / (np.maximum(-np.array(scores), 0) + RANK_SHIFT)
+    return np.log(chances / chances.sum()).tolist()
+
+
 def read_vocabulary(model_file: str | None = None) -> Vocabulary:
     """Read a SentencePiece model, by default MODEL in the folder named by TOKENIZER_DIR."""
     model = sentencepiece.SentencePieceProcessor(model_file=model_file or os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
@@ -60,7 +74,7 @@ def read_vocabulary(model_file: str | None = None) -> Vocabulary:
     if len(by_byte) != 256:
         raise ValueError("the model has no byte pieces, so unknown characters would be lost")
     controls = frozenset(i for i in ids if model.is_control(i) or model.is_unknown(i) or model.is_unused(i))
-    return Vocabulary(tuple(map(model.id_to_piece, ids)), tuple(map(model.get_score, ids)), tuple(by_byte[b] for b in range(256)), controls)
+    return Vocabulary(tuple(map(model.id_to_piece, ids)), tuple(rank_scores([model.get_score(i) for i in ids])), tuple(by_byte[b] for b in range(256)), controls)
 
 
 class Segmenter:

@@ -1,9 +1,10 @@
 """Sharding by vector bin packing: bytes, words and rows are balanced together.
 
-Equal texts form a group that stays together unless it is heavier than a
-bundle, in which case it is split.  Light groups are gathered into a fixed
-number of bundles, so the packing itself handles a bounded list of weight
-vectors whatever the size of the corpus.
+Equal texts form a group that stays together unless it is heavier than one
+part in ``WHOLE`` of a shard, in which case it is split into pieces of that
+weight.  Light groups are gathered into a fixed number of bundles, so the
+packing itself handles a bounded list of weight vectors whatever the size of
+the corpus.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import functions as F
 
 from chirpflow.llm.tables import written
 
-# Bundles of light groups; no bundle or piece of a heavy group weighs much more than total / BUNDLES.
+# Bundles of light groups; a group that weighs more than total / BUNDLES is placed on its own.
 BUNDLES = 1 << 14
+# No group up to this part of a shard is split.
+WHOLE = 16
 WEIGHTS = ["size", "words", "rows"]
 
 
@@ -48,7 +51,7 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     total = weighed.agg(*sums).first()
     heaviest = F.greatest(*[F.col(c) * BUNDLES / max(total[c] or 0, 1) for c in WEIGHTS])
     # At most len(WEIGHTS) * BUNDLES groups can be this heavy.
-    heavy = weighed.groupBy("group").agg(*sums).where(heaviest > 1).select("group", F.ceil(heaviest).alias("pieces"))
+    heavy = weighed.groupBy("group").agg(*sums).where(heaviest > 1).select("group", F.ceil(heaviest * shards * WHOLE / BUNDLES).alias("pieces"))
     piece = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("pieces")))
     bundled = weighed.join(heavy, "group", "left").withColumn("bundle", F.coalesce(piece, F.pmod("group", F.lit(BUNDLES))))
     bundles = bundled.groupBy("bundle").agg(*sums).orderBy("bundle").collect()

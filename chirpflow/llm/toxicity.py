@@ -127,9 +127,11 @@ class Matcher:
     def features(self, texts: list[str]) -> np.ndarray:
         """Best match of every text with every landmark."""
         split = [t.split() + ["".join(m.split()) for m in _SPELLED.findall(t)] for t in texts]
+        words = set().union(*split)
         if len(self.matches) > KEPT_WORDS:
-            self.matches = {}
-        self._learn([w for w in set().union(*split) if w not in self.matches])
+            # Words that came up again stay.
+            self.matches = {w: self.matches[w] for w in words if w in self.matches}
+        self._learn([w for w in words if w not in self.matches])
         rows = np.zeros((len(texts), len(self.codes)))
         for row, words in zip(rows, split):
             for matches in set(filter(None, map(self.matches.__getitem__, words))):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chirpflow.llm import exact_dedup, html_text, jobs, mixing, nearest, personal_data, pieces, repeats, sharding, simhash_dedup, toxicity
 
 LONG = " ".join(f"word{i * 7919 % 1000}" for i in range(400))
@@ -226,3 +230,78 @@ def test_documents_of_a_folder(spark, sf001):
     out = jobs.exact_duplicate_groups(spark, sf001)
     assert out.count() == jobs.documents(spark, sf001).count()
     assert out.where("kept").select("text_sha256").distinct().count() == out.where("kept").count()
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<p>a<!-->b</p><p>c</p>", "ab\n\nc"), ("a<!--->b", "ab"), ("a<!-- x --!>b", "ab"), ("a<!-- > b", "a"), ("a<!-- -- > -->b", "ab"),
+    ("<div style='visibility:hidden'>a<p style='visibility: visible'>b<i style='visibility:hidden'>c</i></p>d</div>e", "b\n\ne"),
+    ("<div hidden>a<p style='visibility:visible'>b</p></div>c", "c"),
+])
+def test_comments_and_visible_children(page, text):
+    assert html_text.visible_text(page) == text
+
+
+def test_wide_and_tall_cells():
+    page = "<table><tr><td rowspan=2>a<td colspan=2>b<td>c<tr><td>d<td>e<td>f</table>"
+    assert html_text.visible_text(page) == "a  b     c\n   d  e  f"
+    wide = "<table>" + "<tr><td colspan=1000 rowspan=1000>x<td colspan=1000>y" * 2000 + "</table>"
+    tracemalloc.start()
+    assert html_text.visible_text(wide).startswith("x  y")
+    assert tracemalloc.get_traced_memory()[1] < 200 << 20
+    tracemalloc.stop()
+
+
+def test_many_spans_take_linear_time(spark):
+    text = "ann@example.com 1.2.3.4 " * 20_000
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.start, s.end, s.kind) for s in row.base] == [
+        span for i in range(0, len(text), 24) for span in ((i, i + 15, "email"), (i + 16, i + 23, "ip"))]
+
+
+def test_equal_texts_share_a_shard_unless_they_weigh_much(spark):
+    texts = [f"group {i % 1500} " * (1 + i % 1500 % 50) for i in range(6000)] + ["heavy " * 40] * 6000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    rows = sharding.shard_documents(docs).collect()
+    shards: dict = {}
+    for r in rows:
+        assert r["size"] == len(texts[r.doc_id]) + 1
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert all(len(found) == 1 for text, found in shards.items() if not text.startswith("heavy"))
+    sizes = Counter()
+    for r in rows:
+        sizes[r.shard] += r["size"]
+    assert max(sizes.values()) < 1.03 * min(sizes.values())
+    assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n)) for s, n in Counter(r.shard for r in rows).items())
+
+
+def test_best_segmentations_equal_brute_force():
+    vocabulary = pieces.read_vocabulary()
+    segmenter = pieces.Segmenter(vocabulary)
+    special = vocabulary.controls | set(vocabulary.bytes)
+    scores = {p: s for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores)) if i not in special}
+
+    def ways(rest):
+        yield from [(0.0, ())] if not rest else ((scores[rest[:n]] + s, (rest[:n], *more)) for n in range(1, len(rest) + 1) if rest[:n] in scores for s, more in ways(rest[n:]))
+
+    for word in ("▁tokenization", "▁the", "▁banana", "▁xqzj", "ing"):
+        wanted = sorted((s for s, _ in ways(word)), reverse=True)[:4]
+        assert [s for s, _ in segmenter.n_best(word, 4)] == pytest.approx(wanted)
+        assert segmenter.solve(word)[1] == pytest.approx(wanted[0])
+
+
+def test_about_as_many_pieces_as_the_library():
+    text = " ".join((html_text.__doc__, pieces.__doc__, sharding.__doc__, exact_dedup.__doc__)).replace("\n", " ")
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL))
+    own = len(pieces.Segmenter(pieces.read_vocabulary()).encode([text])[0][0]) // 4
+    assert own == pytest.approx(len(model.encode(text)), rel=0.02)
+
+
+def test_pipeline_keeps_one_of_each_text(spark, sf001):
+    documents = {r.doc_id: r.text or "" for r in jobs.documents(spark, sf001).collect()}
+    encoded = pieces.decode_pieces(corpus_pipeline.run(spark, sf001), pieces.read_vocabulary()).collect()
+    texts = {r.doc_id: r.text for r in encoded}
+    assert len(texts) == len(encoded) and all(documents[i] == text for i, text in texts.items())
+    bare = [re.sub("[ \t-\r]", "", t) for t in texts.values()]
+    assert len(set(bare)) == len(bare) > len(documents) / 2
+    scored = toxicity.with_score(jobs.documents(spark, sf001), jobs.toxicity_model(spark, sf001)).where("score >= 0.5").collect()
+    assert texts.keys().isdisjoint(r.doc_id for r in scored)
