@@ -48,12 +48,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, with its file and row in the mixed order where it was read from files."""
+    """Piece ids and the four best segmentations of every document, with its file and row in the mixed order where it was read from files."""
     order: tuple[str, ...] = ()
     if docs.inputFiles():
         docs = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
         order = ("file", "row")
-    return pieces.encode_pieces(docs, pieces.read_vocabulary(), keep=order).drop("others")
+    return pieces.encode_pieces(docs, pieces.read_vocabulary(), n=4, keep=order)
 
 
 STAGES = [
