@@ -35,8 +35,8 @@ END = b""
 # How many observations the shorter context is worth when it smooths a longer one.
 STRENGTH = 200.0
 # Tokens per batch of texts, and n-gram counts per range of keys.
-BATCH_TOKENS = 1 << 20
-RANGE_KEYS = 1 << 22
+BATCH_TOKENS = 1 << 19
+RANGE_KEYS = 1 << 21
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
