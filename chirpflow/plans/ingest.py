@@ -156,9 +156,14 @@ def dedup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def polarity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn polarity from labelled archive records and predict it for the held-out ones."""
+    """Learn polarity from labelled archive records and predict it for the held-out ones.
+
+    With nothing to learn from, predictions are null.
+    """
     validated = archive.validate_records(_parsed_records(spark, tables_dir))
     accepted = validated.where(F.col("reason").isNull())
     train, test = classifier.split_by_id(classifier.labelled_records(accepted))
+    if train.isEmpty():
+        return test.select("id", "label", F.lit(None).cast("int").alias("predicted"), F.lit(None).cast("double").alias("p_positive"))
     model = classifier.train_polarity(train)
     return classifier.predict_polarity(model, test)

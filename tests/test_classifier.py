@@ -21,3 +21,8 @@ def test_held_out_quality(spark, sf01):
     assert accuracy >= 0.75
     assert auc >= 0.80
     assert scored.where((F.col("p_positive") < 0) | (F.col("p_positive") > 1)).count() == 0
+
+
+def test_nothing_to_learn_from(spark, odd_dir, scratch):
+    spark.read.parquet(f"{odd_dir}/archive_records.parquet").where("false").write.parquet(f"{scratch}/archive_records.parquet")
+    assert ingest.polarity_classifier(spark, scratch).collect() == []
