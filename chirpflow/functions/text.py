@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 # value, ignoring case with Unicode case folding (café finds CAFÉ), with
 # "." matching everything but a newline.
 SEARCH_FLAGS = "(?iud)"
+# Characters up to which a value is matched directly.  A repeated group takes
+# stack space for each character that it passes.
+DIRECT_LENGTH = 1000
+
+_PLAIN = re.compile(r"[A-Za-z0-9 ]+(\|[A-Za-z0-9 ]+)*")
 
 
 def search_regex(pattern: str) -> str:
@@ -16,10 +23,41 @@ def search_regex(pattern: str) -> str:
     return SEARCH_FLAGS + pattern
 
 
-def matches(column: Column | str, pattern: str) -> Column:
+def matches(column: str, pattern: str) -> Column:
     """True where the column contains a match of the search pattern; null stays null."""
-    target = F.col(column) if isinstance(column, str) else column
-    return target.rlike(search_regex(pattern))
+    return F.expr(match_expression(column, pattern))
+
+
+def match_expression(column: str, pattern: str) -> str:
+    """The SQL text of ``matches``, for callers that put many patterns into one expression.
+
+    On a long value, a pattern such as ``(?:a|.)*b`` can overflow the stack of
+    its thread, which Spark answers by ending the executor.  Values above
+    ``DIRECT_LENGTH`` are therefore matched by a call that gives null instead
+    (it replaces the first match with something longer than the value), and
+    the task fails with an error that names the cause.
+    """
+    regex = f"CAST(X'{search_regex(pattern).encode().hex()}' AS STRING)"
+    replaced = f"try_reflect('org.apache.commons.lang3.RegExUtils', 'replaceFirst', `{column}`, {regex}, repeat('x', length(`{column}`) + 1))"
+    too_deep = f"raise_error(concat('the search pattern needs too much stack for a text of ', length(`{column}`), ' characters'))"
+    return (
+        f"CASE WHEN length(`{column}`) > {DIRECT_LENGTH} THEN coalesce(length({replaced}) > length(`{column}`), CAST({too_deep} AS BOOLEAN)) "
+        f"ELSE `{column}` RLIKE {regex} END"
+    )
+
+
+def folded(column: str) -> Column:
+    """The value in lower case, with the four other characters that match an ASCII letter when case is ignored."""
+    return F.lower(F.translate(column, "\u212a\u017f\u0130\u0131", "ksii"))
+
+
+def plain_words(pattern: str) -> list[str]:
+    """The lower-case texts that a pattern of plain words, such as ``good`` or ``that|with``, looks for; else none.
+
+    A value matches such a pattern exactly if its ``folded`` form contains
+    one of them, which takes far less time than the regular expression.
+    """
+    return pattern.lower().split("|") if _PLAIN.fullmatch(pattern) else []
 
 
 def is_valid_regex(pattern: Column) -> Column:

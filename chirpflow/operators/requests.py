@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chirpflow.functions import json as J
 from chirpflow.functions.dates import parse_range_bound
-from chirpflow.functions.text import is_valid_regex, matches, strip_ws
+from chirpflow.functions.text import folded, is_valid_regex, match_expression, plain_words, strip_ws
 from chirpflow.operators.search import day_parts
 from chirpflow.operators.stages import computed_once
 from chirpflow.sources.tables import spread
@@ -18,7 +19,12 @@ from chirpflow.sources.tables import spread
 BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
     "bad_body", "bad_type", "bad_text", "bad_retweets", "bad_pattern", "bad_range",
 )
-_ISO_OUT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+SEARCH_ARGUMENTS = ["search_key", "by", "query", "start", "end"]
+ANSWER_COLUMNS = ["request_id", "year", "month", "day", "count"]
+ANSWER = "request_id bigint, year int, month int, day int, count bigint"
+# Different searches that one pass over the tweets answers.
+SEARCHES_AT_ONCE = 256
+DAY_MICROS = 86_400_000_000
 
 
 def validate_requests(requests: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -110,31 +116,38 @@ def search_key() -> Column:
     return F.to_json(F.struct("by", "query", *instants))
 
 
-def _value_condition(by: str, query: str) -> Column:
-    """The match of one search on its own column, without the range."""
-    if by == "retweets":
-        return F.col("retweets") == F.lit(int(query))
-    return matches(by, query)
-
-
 def _matched_ids(df: DataFrame, patterns: list[tuple[int, str, str]], keep: list) -> DataFrame:
     """Rows of ``df`` paired with the id of every pattern they match, in one pass.
 
     Each pattern is a literal predicate, so it is compiled once per task.
     The higher-order ``filter`` keeps the predicates out of the generated
-    code of the stage, which would grow with their number.
+    code of the stage, which would grow with their number.  All patterns are
+    of one kind.
     """
-    hits = F.array(*[F.when(_value_condition(by, query), F.lit(pid)) for pid, by, query in patterns])
-    return df.select(*keep, F.explode(F.filter(hits, lambda pid: pid.isNotNull())).alias("match_id"))
+
+    def test(by: str, query: str) -> str:
+        if by == "retweets":
+            return f"retweets = {int(query)}"
+        words = plain_words(query)
+        return " OR ".join(f"contains(_folded, '{word}')" for word in words) if words else match_expression(by, query)
+
+    hits = ", ".join(f"CASE WHEN {test(by, query)} THEN {pid} END" for pid, by, query in patterns)
+    values = df.withColumn("_folded", folded(patterns[0][1]))
+    return values.select(*keep, F.expr(f"explode(filter(array({hits}), pid -> pid IS NOT NULL)) AS match_id"))
+
+
+def _among(value: str, numbers: set[int]) -> Column:
+    """Whether a whole-number expression is one of the given numbers."""
+    return F.expr(f"{value} IN ({', '.join(f'{n}L' for n in sorted(numbers))})") if numbers else F.lit(False)
 
 
-def answer_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
-    """Daily match counts of many validated searches over the same tweets.
+def answer_searches(tweets: DataFrame, searches: list[Row]) -> DataFrame:
+    """Daily match counts of a bounded list of searches over the same tweets.
 
-    ``searches`` holds ``search_key, by, query, start, end`` rows.  Only
-    their distinct arguments come to the driver: each pattern becomes a
-    literal so that Spark compiles it once per task instead of once per row,
-    and searches that differ only in their range share one match.
+    ``searches`` are different rows of ``SEARCH_ARGUMENTS``.  Each pattern
+    becomes a literal, so that Spark compiles it once per task instead of
+    once per row, and searches that differ only in their range share one
+    match.
 
     * Text patterns are all tested in one pass over the tweets.
     * User and retweet patterns test each distinct user name or retweet value
@@ -145,30 +158,12 @@ def answer_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
       ends; all other days lie within a range or outside it as a whole.
     """
     spark = tweets.sparkSession
-    specs = (
-        searches.select(
-            "search_key",
-            "by",
-            "query",
-            *[F.date_format(bound, _ISO_OUT).alias(bound) for bound in ("start", "end")],
-            *[F.unix_date(F.to_date(bound)).alias(f"{bound}_day") for bound in ("start", "end")],
-        )
-        .distinct()
-        .orderBy("search_key")
-        .collect()
-    )
-    if not specs:
-        return spark.createDataFrame([], "search_key string, year int, month int, day int, count bigint")
-    pattern_ids = {p: i for i, p in enumerate(sorted({(s.by, s.query) for s in specs}))}
+    pattern_ids = {p: i for i, p in enumerate(sorted({(s.by, s.query) for s in searches}))}
     arguments = spark.createDataFrame(
-        [(s.search_key, pattern_ids[(s.by, s.query)], s.start, s.end) for s in specs],
-        "search_key string, match_id int, start string, end string",
-    ).select(
-        "search_key", "match_id", F.col("start").cast("timestamp").alias("start"), F.col("end").cast("timestamp").alias("end")
+        [(s.search_key, pattern_ids[(s.by, s.query)], s.start, s.end) for s in searches],
+        "search_key string, match_id int, start bigint, end bigint",
     )
-    bound_days = {d for s in specs for d in (s.start_day, s.end_day) if d is not None}
-    split_days = {(pattern_ids[(s.by, s.query)] << 32) + d for s in specs for d in (s.start_day, s.end_day) if d is not None}
-    date_day = F.unix_date(F.to_date("date"))
+    bounds = [(pattern_ids[(s.by, s.query)], b // DAY_MICROS) for s in searches for b in (s.start, s.end) if b is not None]
 
     def at(split: Column) -> Column:
         """The exact time where a range may split the day, else the start of the day."""
@@ -182,15 +177,14 @@ def answer_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
         if kind == "text":
             hits = _matched_ids(spread(tweets.select("date", "text")), patterns, ["date"]).withColumn("n", F.lit(1))
         else:
-            per_value = tweets.select(kind, at(date_day.isin(bound_days)).alias("date")).where(F.col(kind).isNotNull())
+            split = _among("unix_date(to_date(date))", {day for _, day in bounds})
+            per_value = tweets.select(kind, at(split).alias("date")).where(F.col(kind).isNotNull())
             per_value = per_value.groupBy(kind, "date").agg(F.count(F.lit(1)).alias("n"))
             pairs = _matched_ids(tweets.select(kind).where(F.col(kind).isNotNull()).distinct(), patterns, [kind])
             hits = per_value.join(pairs, kind).select("date", "match_id", "n")
-        split = (F.shiftleft(F.col("match_id").cast("long"), 32) + date_day).isin(split_days)
+        split = _among("shiftleft(CAST(match_id AS BIGINT), 32) + unix_date(to_date(date))", {(pid << 32) + day for pid, day in bounds})
         counted.append(hits.groupBy("match_id", at(split).alias("date")).agg(F.sum("n").alias("count")))
-    in_window = (F.col("start").isNull() | (F.col("date") >= F.col("start"))) & (
-        F.col("end").isNull() | (F.col("date") <= F.col("end"))
-    )
+    in_window = F.expr("(start IS NULL OR unix_micros(date) >= start) AND (end IS NULL OR unix_micros(date) <= end)")
     return (
         reduce(DataFrame.unionByName, counted)
         .join(arguments, "match_id")
@@ -200,15 +194,29 @@ def answer_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def replay_requests(validated: DataFrame, tweets: DataFrame) -> DataFrame:
-    """Each valid request's daily match counts: request_id, year, month, day, count.
+def keyed_requests(validated: DataFrame) -> DataFrame:
+    """The valid requests with the arguments of their search and its key."""
+    return validated.where("valid").select("request_id", search_key().alias("search_key"), "by", "query",
+                                           *[F.unix_micros(F.col(bound)).alias(bound) for bound in ("start", "end")])
 
-    Repeated polls share one evaluation of their search; the per-search
-    counts are joined back to the requests (Spark broadcasts them at run
-    time when small and splits hot searches under adaptive skew handling).
+
+def replay_requests(keyed: DataFrame, tweets: DataFrame, write: Callable[[DataFrame, int], None],
+                    at_once: int = SEARCHES_AT_ONCE) -> None:
+    """Answer each keyed request with its daily match counts: request_id, year, month, day, count.
+
+    Different searches are taken in the order of their keys, ``at_once`` at a
+    time, and ``write`` gets the answers of each block with its number.  The
+    driver and each plan so hold one block, however many searches there are.
+    Repeated polls share one evaluation of their search; its counts are joined
+    back to the requests (Spark broadcasts them at run time when small and
+    splits hot searches under adaptive skew handling).  ``keyed`` is read once
+    per block, so it should be a written table.
     """
-    keyed = validated.where("valid").withColumn("search_key", search_key())
-    counts = answer_searches(tweets, keyed.select("search_key", "by", "query", "start", "end"))
-    return keyed.select("request_id", "search_key").join(counts, "search_key").select(
-        "request_id", "year", "month", "day", "count"
-    )
+    block_no, after = 0, F.lit(True)
+    while block := keyed.where(after).select(*SEARCH_ARGUMENTS).distinct().orderBy("search_key").limit(at_once).collect():
+        last = F.lit(block[-1].search_key)
+        asked = keyed.where(after & (F.col("search_key") <= last)).select("request_id", "search_key")
+        write(asked.join(answer_searches(tweets, block), "search_key").select(*ANSWER_COLUMNS), block_no)
+        block_no, after = block_no + 1, F.col("search_key") > last
+        if len(block) < at_once:
+            break

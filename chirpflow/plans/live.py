@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chirpflow.operators.requests import ANSWER, ANSWER_COLUMNS
 from chirpflow.schemas import ARCHIVE_RECORD, SEARCH_REQUEST, STORE_EXPORT
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.store import read_store_layout
@@ -98,8 +99,7 @@ def live_request_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream, read_store(spark, tables_dir), f"{run}/answers", f"{run}/quarantine", f"{run}/checkpoint",
     )
     run_to_end(query)
-    answers = read_batches(spark, f"{run}/answers", "request_id bigint, year int, month int, day int, count bigint")
-    return answers.select("request_id", "year", "month", "day", "count")
+    return read_batches(spark, f"{run}/answers", ANSWER).select(*ANSWER_COLUMNS)
 
 
 def archive_replay(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

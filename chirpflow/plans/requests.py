@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from chirpflow.operators import delivery, search_log
 from chirpflow.operators import requests as req
 from chirpflow.session import configure_session, new_run_dir
-from chirpflow.sources.store import write_table
-from chirpflow.sources.tables import read_search_requests, read_store, read_store_writes
+from chirpflow.sources.store import staged, write_table
+from chirpflow.sources.tables import read_search_requests, read_store, read_store_writes, spread
+from chirpflow.streaming.batches import read_batches, write_batch
 
 
 def search_request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,14 +38,15 @@ def search_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid logged request answered with its daily match counts.
 
     The valid requests are written once to a narrow table, so the JSON
-    parse and pattern check of each request run once although the search
-    arguments and the final join both read them.
+    parse and pattern check of each request run once although every block of
+    searches reads them.
     """
     configure_session(spark)
     run = new_run_dir(spark, "search_log_replay")
-    validated = req.validate_requests(read_search_requests(spark, tables_dir))
-    write_table(validated.where("valid"), f"{run}/valid")
-    return req.replay_requests(spark.read.parquet(f"{run}/valid"), read_store(spark, tables_dir))
+    validated = req.validate_requests(spread(read_search_requests(spark, tables_dir)))
+    keyed = staged(req.keyed_requests(validated), f"{run}/valid")
+    req.replay_requests(keyed, read_store(spark, tables_dir), lambda answers, block: write_batch(answers, f"{run}/answers", block))
+    return read_batches(spark, f"{run}/answers", req.ANSWER).select(*req.ANSWER_COLUMNS)
 
 
 def search_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 10) -> DataFrame:

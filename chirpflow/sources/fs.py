@@ -21,3 +21,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     """True when the path exists."""
     fs, jpath = _fs(spark, path)
     return fs.exists(jpath)
+
+
+def delete_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made in this run under a name of its own."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +9,7 @@ from chirpflow.operators.archive import parse_fields, rejects, shape_tweets, val
 from chirpflow.schemas import BINARY_FILE
 from chirpflow.sources.archives import scan_csv_files
 from chirpflow.sources.store import STORE_PARTITION, balanced_by_day
-from chirpflow.streaming.batches import start, write_batch
+from chirpflow.streaming.batches import staged_batch, start, write_batch
 
 
 def landed_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -29,19 +28,16 @@ def live_archive_ingest(files: DataFrame, store_path: str, rejects_path: str, ch
     """Validate each landed file's records once; accepted rows to the store, rejects to their table.
 
     The checkpoint records which files were taken.  Each batch is validated
-    once (persisted for its two writes), and both outputs are keyed by the
+    once (staged beside the checkpoint for its two writes), and both outputs are keyed by the
     batch id, so a retried batch replaces its own rows.  The store stays
     partitioned by ``event_day`` first.
     """
     validated = validate_records(parse_fields(scan_csv_files(files)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(balanced_by_day(shape_tweets(batch)), store_path, batch_id, [STORE_PARTITION])
-            write_batch(rejects(batch, "path"), rejects_path, batch_id)
-        finally:
-            batch.unpersist()
+        with staged_batch(batch, checkpoint) as records:
+            write_batch(balanced_by_day(shape_tweets(records)), store_path, batch_id, [STORE_PARTITION])
+            write_batch(rejects(records, "path"), rejects_path, batch_id)
 
     writer = validated.writeStream.foreachBatch(publish)
     return start(writer, checkpoint, trigger)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chirpflow.sources.fs import exists
-from chirpflow.sources.store import committed_versions, current_version, write_new_version
+from chirpflow.sources.fs import delete_own_folder, exists
+from chirpflow.sources.store import committed_versions, current_version, staged, write_new_version
 
 BATCH_COLUMN = "batch_id"
 CATCH_UP = {"availableNow": True}
@@ -24,6 +28,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     )
 
 
+@contextmanager
+def staged_batch(df: DataFrame, checkpoint: str) -> Iterator[DataFrame]:
+    """A table that several writes of one micro-batch read, kept beside the checkpoint while they run.
+
+    It lies on shared storage, so a lost executor costs no repeated work.
+    """
+    spark = df.sparkSession
+    folder = f"{checkpoint.rstrip('/')}-staged-{uuid.uuid4().hex}"
+    try:
+        yield staged(df, folder)
+    finally:
+        delete_own_folder(spark, folder)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written by ``write_batch`` under a folder, with their batch id.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chirpflow.operators.requests import replay_requests, validate_requests
-from chirpflow.streaming.batches import start, write_batch
+from chirpflow.operators.requests import keyed_requests, replay_requests, validate_requests
+from chirpflow.streaming.batches import staged_batch, start, write_batch
 
 
 def live_request_answers(requests: DataFrame, tweets: DataFrame, answers_path: str, quarantine_path: str,
@@ -21,13 +21,11 @@ def live_request_answers(requests: DataFrame, tweets: DataFrame, answers_path: s
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         checked = validate_requests(batch, keep=["received_at", "client", "body"])
-        checked.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(checked.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
-                        quarantine_path, batch_id)
-            write_batch(replay_requests(checked, tweets), answers_path, batch_id)
-        finally:
-            checked.unpersist()
+        write_batch(checked.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
+                    quarantine_path, batch_id)
+        with staged_batch(keyed_requests(checked), checkpoint) as keyed:
+            replay_requests(keyed, tweets, lambda answers, block: write_batch(
+                answers.withColumn("block", F.lit(block)), answers_path, batch_id, ["block"]))
 
     writer = requests.writeStream.foreachBatch(publish)
     return start(writer, checkpoint, trigger)

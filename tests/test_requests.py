@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from chirpflow.operators import requests as req
 from chirpflow.operators import search
 from chirpflow.plans import requests as plans
@@ -113,7 +116,8 @@ def test_many_searches_read_the_store_as_often_as_few(spark, sf001):
         data = [(str(i), by, q, *ranges[i % 4]) for i, (by, q) in enumerate(
             [("text", f"a{{1}}{chr(98 + i % 24)}|x{{{i + 1}}}") for i in range(n)] + [("user", "^a"), ("user", "o"), ("retweets", "3"), ("retweets", "5")])]
         df = spark.createDataFrame(data, "search_key string, by string, query string, start timestamp, end timestamp")
-        return data, req.answer_searches(store, df)
+        micros = [F.unix_micros(F.col(bound)).alias(bound) for bound in ("start", "end")]
+        return data, req.answer_searches(store, df.select("search_key", "by", "query", *micros).collect())
 
     few, many = answered(12), answered(240)
     scans = [df._jdf.queryExecution().optimizedPlan().toString().count("Relation [") for _, df in (few, many)]
@@ -121,3 +125,35 @@ def test_many_searches_read_the_store_as_often_as_few(spark, sf001):
     data, df = few
     expected = sorted(((key, *r) for key, *search_ in data for r in search.search_trend(store, *search_).collect()), key=repr)
     assert rows(df) == expected
+
+
+def test_blocks_of_searches_give_the_same_answers(spark, sf001):
+    store = read_store(spark, sf001)
+    keyed = req.keyed_requests(req.validate_requests(read_search_requests(spark, sf001))).persist()
+    searches = keyed.select("search_key").distinct().count()
+
+    def answered(at_once):
+        blocks = []
+        req.replay_requests(keyed, store, lambda answers, block: blocks.append((block, rows(answers))), at_once)
+        assert [block for block, _ in blocks] == list(range(-(-searches // at_once)))
+        return sorted((r for _, answers in blocks for r in answers), key=repr)
+
+    assert answered(searches) == answered(searches // 3) != []
+    keyed.unpersist()
+
+
+def test_no_valid_request_gives_no_answers(spark, sf001, scratch):
+    read_store(spark, sf001).write.parquet(f"{scratch}/tweet_store.parquet")
+    read_search_requests(spark, sf001).limit(0).write.parquet(f"{scratch}/search_requests.parquet")
+    assert plans.search_log_replay(spark, scratch).collect() == []
+
+
+def test_a_pattern_too_deep_for_a_long_text_is_an_error(spark):
+    # Made-up texts: short, at the border of direct matching, and long.
+    tweets = spark.createDataFrame([("so good!!!!",), ("a" * 1000,), ("b" * 1001 + "É$1\\",), ("a" * 3_000_000,), (None,)], "text string")
+    assert search.filter_text(tweets, "a{20}").count() == 2
+    assert search.filter_text(tweets, "é\\$1").count() == 1
+    assert search.filter_text(tweets, "").count() == 4
+    with pytest.raises(Exception, match="needs too much stack for a text of 3000000 characters"):
+        search.filter_text(tweets, "(?:good|bad|.)*!!!!").count()
+    assert search.filter_text(tweets, "good").count() == 1

@@ -5,7 +5,9 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from chirpflow.functions.text import folded, matches, plain_words
 from chirpflow.operators import leaderboard, search
 from chirpflow.plans import store as plans
 from chirpflow.schemas import TWEET
@@ -128,3 +130,15 @@ def test_hours_add_up_to_days(spark, odd_dir):
             days[day] = days.get(day, 0) + count
         expected = plans.search_trend(spark, odd_dir, **({"query": "good"} | arguments)).collect()
         assert days == {(r.year, r.month, r.day): r["count"] for r in expected}
+
+
+def test_plain_words_match_like_their_pattern(spark):
+    # Made-up texts with characters that equal an ASCII letter when case is ignored.
+    texts = ["a \u212aISS", "mi\u017fs", "\u0130ce", "\u0131ce", "THAT", "w\u0130th", "\u00c5 \u03a3", "", None, "kis s", "I\u0307ce"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for pattern in ("kiss", "miss", "ICE", "that|with", " ", "s", "i", "k|zz"):
+        contains = F.lit(False)
+        for word in plain_words(pattern):
+            contains = contains | F.contains(folded("text"), F.lit(word))
+        assert df.where(contains != matches("text", pattern)).collect() == [], pattern
+    assert plain_words("a.b") == plain_words("") == plain_words("a|") == plain_words("caf\u00e9") == []
