@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpflow.functions.dates import event_day
+
 NEGATIVE, POSITIVE = 0, 4
 # Records whose id is a multiple of TEST_MODULUS are held out for testing,
 # so repeated records always fall on the same side.
@@ -54,6 +56,23 @@ def train_polarity(train: DataFrame) -> PipelineModel:
     return polarity_pipeline().fit(train.withColumn("_target", target))
 
 
+def daily_mood(tweets: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Mood of the tweets of each UTC day, in time order: day, tweets, positive, negative, mood.
+
+    ``mood`` is the mean probability that a tweet is positive.  Tweets
+    without a text are counted in ``tweets`` only, undated ones form the
+    first row, and without a model no tweet has a mood.
+    """
+    if model is None:
+        scored = tweets.select("date", F.lit(None).cast("double").alias("p"))
+    else:
+        read = model.transform(tweets.select("date", F.col("text").isNull().alias("_silent"), F.coalesce("text", F.lit("")).alias("text")))
+        scored = read.select("date", F.when(~F.col("_silent"), vector_to_array("probability")[1]).alias("p"))
+    return scored.groupBy(event_day(F.col("date")).alias("day")).agg(
+        F.count("*").alias("tweets"), F.count_if(F.col("p") >= 0.5).alias("positive"), F.count_if(F.col("p") < 0.5).alias("negative"),
+        F.avg("p").alias("mood")).orderBy(F.asc_nulls_first("day"))
+
+
 def predict_polarity(model: PipelineModel, records: DataFrame) -> DataFrame:
     """Predicted label (0 or 4) and probability of positive for each record."""
     scored = model.transform(records)

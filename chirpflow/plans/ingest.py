@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chirpflow.operators import archive, classifier, messages
 from chirpflow.operators.quality import dedup_store as dedup
+from chirpflow.operators.search import search_condition
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources import store as store_io
 from chirpflow.sources.archives import scan_zip_members as scan_zips
@@ -155,15 +156,25 @@ def dedup_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def _labelled_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    validated = archive.validate_records(_parsed_records(spark, tables_dir))
+    return classifier.labelled_records(validated.where(F.col("reason").isNull()))
+
+
 def polarity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Learn polarity from labelled archive records and predict it for the held-out ones.
 
     With nothing to learn from, predictions are null.
     """
-    validated = archive.validate_records(_parsed_records(spark, tables_dir))
-    accepted = validated.where(F.col("reason").isNull())
-    train, test = classifier.split_by_id(classifier.labelled_records(accepted))
+    train, test = classifier.split_by_id(_labelled_records(spark, tables_dir))
     if train.isEmpty():
         return test.select("id", "label", F.lit(None).cast("int").alias("predicted"), F.lit(None).cast("double").alias("p_positive"))
     model = classifier.train_polarity(train)
     return classifier.predict_polarity(model, test)
+
+
+def mood_trend(spark: SparkSession, tables_dir: str, by="text", query="that|with", start=None, end=None) -> DataFrame:
+    """Daily mood of the stored tweets a search matches, learned from all labelled archive records."""
+    labelled = _labelled_records(spark, tables_dir)
+    found = read_store(spark, tables_dir).where(search_condition(spark, by, query, start, end))
+    return classifier.daily_mood(found, None if labelled.isEmpty() else classifier.train_polarity(labelled))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.operators import delivery, search_log
+from chirpflow.operators import backlog, delivery, search_log
 from chirpflow.operators import requests as req
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.store import staged, write_table
@@ -88,3 +88,21 @@ SELECT partition, min(o) AS first_offset, max(o) AS last_offset, problem, count(
 FROM (SELECT *, o - row_number() OVER (PARTITION BY partition, problem ORDER BY o) AS run FROM bad)
 GROUP BY partition, problem, run
 """
+
+
+def ingest_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic messages that arrived, were stored and waited, per partition and hour."""
+    configure_session(spark)
+    return backlog.ingest_backlog(read_store_writes(spark, tables_dir))
+
+
+INGEST_BACKLOG_SQL = """
+WITH messages AS (SELECT partition, min(arrived_at) AS a, min(stored_at) AS s FROM store_writes GROUP BY partition, "offset"),
+steps AS (SELECT partition, a AS t, 1 AS arrived, 0 AS stored, CAST(s > a AS INT) AS change FROM messages
+          UNION ALL SELECT partition, s, 0, 1, -CAST(s > a AS INT) FROM messages),
+instants AS (SELECT partition, t, sum(arrived) AS arrived, sum(stored) AS stored, sum(change) AS change FROM steps GROUP BY ALL),
+waiting AS (SELECT *, date_trunc('hour', t) AS hour, sum(change) OVER (PARTITION BY partition ORDER BY t) AS n FROM instants)
+SELECT partition, hour, CAST(sum(arrived) AS BIGINT) AS arrived, CAST(sum(stored) AS BIGINT) AS stored,
+       CAST(greatest(max(n), CASE WHEN min(t) > hour THEN arg_min(n - change, t) ELSE 0 END) AS BIGINT) AS peak
+FROM waiting GROUP BY partition, hour
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpflow.operators import activity, leaderboard, mentions, quality, search, trending
+from chirpflow.operators import activity, leaderboard, mentions, quality, search, standings, trending
 from chirpflow.session import configure_session, new_run_dir
 from chirpflow.sources.store import staged
 from chirpflow.sources.tables import read_store
@@ -265,6 +267,22 @@ SELECT day, rank, "user", count FROM (
 """
 
 
+def leaderboard_history(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The all-time top ``k`` users as they stood at the end of each UTC day."""
+    tweets, run = _store(spark, tables_dir), new_run_dir(spark, "leaderboard_history")
+    tables = (f"{run}/step-{n}" for n in count())
+    return standings.leaderboard_history(tweets, lambda df: staged(df, next(tables)), k)
+
+
+LEADERBOARD_HISTORY_SQL = """
+WITH daily AS (SELECT CAST(date AS DATE) AS day, "user", count(*) AS n FROM tweet_store WHERE date IS NOT NULL GROUP BY ALL),
+days AS (SELECT DISTINCT day FROM daily)
+SELECT days.day, CAST(row_number() OVER (PARTITION BY days.day ORDER BY sum(n) DESC, "user" ASC NULLS LAST) AS INT) AS rank,
+       "user", CAST(sum(n) AS BIGINT) AS count
+FROM days JOIN daily ON daily.day <= days.day GROUP BY days.day, "user" QUALIFY rank <= 20
+"""
+
+
 def top_users_in_range(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                        k: int = 20) -> DataFrame:
     """The top ``k`` users among tweets dated within an inclusive range."""

@@ -31,6 +31,8 @@ CASES = [
     (store.backfill_retweets, store.BACKFILL_RETWEETS_SQL),
     (store.case_variant_users, store.CASE_VARIANT_USERS_SQL),
     (store.trending_terms, store.TRENDING_TERMS_SQL),
+    (store.leaderboard_history, store.LEADERBOARD_HISTORY_SQL),
+    (requests.ingest_backlog, requests.INGEST_BACKLOG_SQL),
     (requests.search_sessions, requests.SEARCH_SESSIONS_SQL),
     (requests.delivery_audit, requests.DELIVERY_AUDIT_SQL),
     (ingest.store_day_layout, ingest.STORE_DAY_LAYOUT_SQL),
