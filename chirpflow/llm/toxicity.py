@@ -37,10 +37,13 @@ WEAKEST = 0.6
 # So many letters of a landmark are told apart when the words worth comparing are chosen; further ones count as shared.
 TOLD_APART = 12
 LONGEST = 24
-KEPT_WORDS = 150_000
+KEPT_WORDS = 300_000
+# Small enough for the processor's cache.
+PAIRS_AT_ONCE = 1024
 MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”„‘’…–—¡¿"
 # Marks inside a word are gaps: they match nothing.
-_GAPS = str.maketrans(dict.fromkeys(MARKS, "\x01"))
+GAP = "\x01"
+_GAPS = str.maketrans(dict.fromkeys(MARKS, GAP))
 # Single characters parted by blanks spell a word.
 _SPELLED = re.compile(r"(?<!\S)\w(?:\s\w(?!\S)){2,}")
 
@@ -92,50 +95,55 @@ class Matcher:
         self.codes = _codes(list(landmarks), max(map(len, landmarks), default=1))
         self.own = subsequence_kernel(self.codes, self.codes)
         found = [_reachable(c, own) for c, own in zip(self.codes, self.own)]
-        most = max((len(bits) for bits, _ in found), default=0)
-        # Unused places hold a letter that is looked up but adds nothing.
-        self.bits = np.array([bits + [0] * (most - len(bits)) for bits, _ in found], np.uint64).reshape(len(found), most)
-        self.values = np.array([[1 << i if i < len(bits) else 0 for i in range(most)] for bits, _ in found], np.int64).reshape(len(found), most)
+        # What each letter of a word adds to the place where a landmark's answer is looked up.
+        self.adds = np.zeros((64, len(found)), np.float32)
+        for j, (bits, _) in enumerate(found):
+            self.adds[bits, j] = [1 << i for i in range(len(bits))]
         self.starts = np.cumsum([0, *(len(can) for _, can in found)])[:-1]
         self.can_match = np.concatenate([can for _, can in found] or [np.zeros(0, bool)])
-        self.matches: dict[str, tuple] = {}
+        self.recent: dict[str, tuple] = {}
+        self.older: dict[str, tuple] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        self.matches.update(dict.fromkeys(words, ()))
-        plain: dict[str, list[str]] = {}
+    def _solve(self, words: list[str]) -> None:
+        """Remember the matches of new words, given in lower case with gaps for marks."""
+        self.recent.update(dict.fromkeys(words, ()))
+        whole: dict[str, list[str]] = {}
         for word in words:
-            bare = word.lower().strip(MARKS).translate(_GAPS)
-            for start in range(0, max(1, len(bare) - LONGEST // 2), LONGEST // 2):
-                plain.setdefault(bare[start:start + LONGEST], []).append(word)
-        for width, same in groupby(sorted((w for w in plain if len(w) > 1), key=len), key=len):
+            for start in range(0, max(1, len(word) - LONGEST // 2), LONGEST // 2):
+                whole.setdefault(word[start:start + LONGEST], []).append(word)
+        for width, same in groupby(sorted((w for w in whole if len(w) > 1), key=len), key=len):
             parts = list(same)
             codes = _codes(parts, width)
-            letters = _letters(codes)[:, None]
-            shared = np.tile(self.starts, (len(parts), 1))
-            for bit, value in zip(self.bits.T, self.values.T):
-                shared += (letters >> bit & np.uint64(1)).astype(np.int64) * value
-            pairs = np.argwhere(self.can_match[shared])
-            own = subsequence_kernel(codes, codes)
-            for start in range(0, len(pairs), 4096):
-                i, j = pairs[start:start + 4096].T
-                size = np.sqrt(own[i] * self.own[j])
+            letters = (_letters(codes)[:, None] >> np.arange(64, dtype=np.uint64) & np.uint64(1)).astype(np.float32)
+            pairs = np.argwhere(self.can_match[(letters @ self.adds).astype(np.int64) + self.starts])
+            for start in range(0, len(pairs), PAIRS_AT_ONCE):
+                i, j = pairs[start:start + PAIRS_AT_ONCE].T
+                chosen, at = np.unique(i, return_inverse=True)
+                size = np.sqrt(subsequence_kernel(codes[chosen], codes[chosen])[at] * self.own[j])
                 value = subsequence_kernel(codes[i], self.codes[j]) / np.maximum(size, 1e-9)
                 for k in np.flatnonzero(value >= WEAKEST):
-                    for word in plain[parts[i[k]]]:
-                        self.matches[word] += ((int(j[k]), float(value[k])),)
+                    for word in whole[parts[i[k]]]:
+                        self.recent[word] += ((int(j[k]), float(value[k])),)
+
+    def _matches(self, words: set[str]) -> dict[str, tuple]:
+        """The given words that match a landmark, with their matches."""
+        if len(self.recent) > KEPT_WORDS // 2:
+            # Words that come up again are taken over, the others go with the next change.
+            self.recent, self.older = {}, self.recent
+        bare = {word: word.strip(GAP) for word in words}
+        new = set(bare.values()).difference(self.recent)
+        self.recent.update((w, self.older[w]) for w in new if w in self.older)
+        self._solve([w for w in new if w not in self.older])
+        return {word: found for word, plain in bare.items() if (found := self.recent[plain])}
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Best match of every text with every landmark."""
-        split = [t.split() + ["".join(m.split()) for m in _SPELLED.findall(t)] for t in texts]
-        words = set().union(*split)
-        if len(self.matches) > KEPT_WORDS:
-            # Words that came up again stay.
-            self.matches = {w: self.matches[w] for w in words if w in self.matches}
-        self._learn([w for w in words if w not in self.matches])
+        split = [set(t.lower().translate(_GAPS).split()).union("".join(m.split()).lower().translate(_GAPS) for m in _SPELLED.findall(t)) for t in texts]
+        matches = self._matches(set().union(*split))
         rows = np.zeros((len(texts), len(self.codes)))
         for row, words in zip(rows, split):
-            for matches in set(filter(None, map(self.matches.__getitem__, words))):
-                for j, value in matches:
+            for word in words & matches.keys():
+                for j, value in matches[word]:
                     row[j] = max(row[j], value)
         return rows
 
