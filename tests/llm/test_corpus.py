@@ -274,6 +274,15 @@ def test_equal_texts_share_a_shard_unless_they_weigh_much(spark):
     assert all(sorted(r.slot for r in rows if r.shard == s) == list(range(n)) for s, n in Counter(r.shard for r in rows).items())
 
 
+def test_light_groups_are_packed_in_few_bundles(spark, monkeypatch):
+    packed = []
+    monkeypatch.setattr(sharding, "BUNDLES", 32)
+    monkeypatch.setattr(sharding, "pack", lambda vectors, shards, pack=sharding.pack: packed.append(len(vectors)) or pack(vectors, shards))
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(2000)], "doc_id long, text string")
+    assert sharding.shard_documents(docs, 4).count() == 2000
+    assert packed[0] <= 32
+
+
 def test_best_segmentations_equal_brute_force():
     vocabulary = pieces.read_vocabulary()
     segmenter = pieces.Segmenter(vocabulary)
