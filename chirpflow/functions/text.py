@@ -48,7 +48,10 @@ def match_expression(column: str, pattern: str) -> str:
 
 def folded(column: str) -> Column:
     """The value in lower case, with the four other characters that match an ASCII letter when case is ignored."""
-    return F.lower(F.translate(column, "\u212a\u017f\u0130\u0131", "ksii"))
+    value = F.col(column)
+    for special, letter in zip("\u212a\u017f\u0130\u0131", "ksii"):
+        value = F.replace(value, F.lit(special), F.lit(letter))
+    return F.lower(value)
 
 
 def plain_words(pattern: str) -> list[str]:

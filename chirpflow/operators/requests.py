@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +13,7 @@ from chirpflow.functions.dates import parse_range_bound
 from chirpflow.functions.text import folded, is_valid_regex, match_expression, plain_words, strip_ws
 from chirpflow.operators.search import day_parts
 from chirpflow.operators.stages import computed_once
-from chirpflow.sources.tables import spread
+from chirpflow.sources.tables import local_rows, spread
 
 # Reasons a request body is refused, in the order they are tested.
 BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
@@ -22,8 +22,9 @@ BAD_BODY, BAD_TYPE, BAD_TEXT, BAD_RETWEETS, BAD_PATTERN, BAD_RANGE = (
 SEARCH_ARGUMENTS = ["search_key", "by", "query", "start", "end"]
 ANSWER_COLUMNS = ["request_id", "year", "month", "day", "count"]
 ANSWER = "request_id bigint, year int, month int, day int, count bigint"
-# Different searches that one pass over the tweets answers.
-SEARCHES_AT_ONCE = 256
+SEARCH_ANSWER = "search_key string, year int, month int, day int, count bigint"
+# Different patterns that one pass over the tweets looks for.
+PATTERNS_AT_ONCE = 256
 DAY_MICROS = 86_400_000_000
 
 
@@ -87,6 +88,14 @@ def validate_requests(requests: DataFrame, keep: list[str] | None = None) -> Dat
     )
 
 
+def validate_each_body_once(requests: DataFrame, keep: list[str]) -> DataFrame:
+    """``validate_requests`` for a log of repeated polls: equal bodies are checked once and joined back."""
+    bodies = requests.groupBy("body").agg(F.min("request_id").alias("request_id"))
+    checked = validate_requests(spread(bodies), keep=["body"]).select(
+        F.col("body").alias("_body"), "valid", "reason", "by", "query", "start", "end")
+    return requests.select("request_id", *keep, "body").join(checked, F.col("body").eqNullSafe(F.col("_body"))).drop("_body")
+
+
 def popular_searches(requests: DataFrame) -> DataFrame:
     """Valid searches ranked by requests, with distinct clients and first/last time.
 
@@ -126,72 +135,73 @@ def _matched_ids(df: DataFrame, patterns: list[tuple[int, str, str]], keep: list
     """
 
     def test(by: str, query: str) -> str:
-        if by == "retweets":
-            return f"retweets = {int(query)}"
         words = plain_words(query)
         return " OR ".join(f"contains(_folded, '{word}')" for word in words) if words else match_expression(by, query)
 
     hits = ", ".join(f"CASE WHEN {test(by, query)} THEN {pid} END" for pid, by, query in patterns)
-    values = df.withColumn("_folded", folded(patterns[0][1]))
+    values = computed_once(df, {"_folded": folded(patterns[0][1])})
     return values.select(*keep, F.expr(f"explode(filter(array({hits}), pid -> pid IS NOT NULL)) AS match_id"))
 
 
-def _among(value: str, numbers: set[int]) -> Column:
-    """Whether a whole-number expression is one of the given numbers."""
-    return F.expr(f"{value} IN ({', '.join(f'{n}L' for n in sorted(numbers))})") if numbers else F.lit(False)
-
-
-def answer_searches(tweets: DataFrame, searches: list[Row]) -> DataFrame:
-    """Daily match counts of a bounded list of searches over the same tweets.
+def count_matches(tweets: DataFrame, patterns: DataFrame, listed: list[Row], searches: DataFrame) -> DataFrame:
+    """Matches of each pattern per day: match_id, day, count and the counts by time within the day.
 
-    ``searches`` are different rows of ``SEARCH_ARGUMENTS``.  Each pattern
-    becomes a literal, so that Spark compiles it once per task instead of
-    once per row, and searches that differ only in their range share one
-    match.
+    ``listed`` are the rows of ``patterns`` (match_id, by, query), a bounded
+    list.  Each pattern becomes a literal, so that Spark compiles it once per
+    task instead of once per row.
 
     * Text patterns are all tested in one pass over the tweets.
-    * User and retweet patterns test each distinct user name or retweet value
-      once; the matching (value, pattern) pairs are joined back to the
-      tweets' counts per value and time.
-    * Matches are counted per pattern and day before the shuffle.  The exact
-      time is kept only on days on which a range of that pattern starts or
-      ends; all other days lie within a range or outside it as a whole.
+    * User patterns test each distinct user name once; the matching (name,
+      pattern) pairs are joined back to the tweets.
+    * Matches are counted per pattern and day before the shuffle.  Most ranges
+      start and end at midnight, for which a day has two times: midnight and
+      any later time.  The exact time is kept only on days on which a range
+      of that pattern starts or ends at another time.
     """
-    spark = tweets.sparkSession
-    pattern_ids = {p: i for i, p in enumerate(sorted({(s.by, s.query) for s in searches}))}
-    arguments = spark.createDataFrame(
-        [(s.search_key, pattern_ids[(s.by, s.query)], s.start, s.end) for s in searches],
-        "search_key string, match_id int, start bigint, end bigint",
-    )
-    bounds = [(pattern_ids[(s.by, s.query)], b // DAY_MICROS) for s in searches for b in (s.start, s.end) if b is not None]
-
-    def at(split: Column) -> Column:
-        """The exact time where a range may split the day, else the start of the day."""
-        return F.when(split, F.col("date")).otherwise(F.date_trunc("day", "date"))
-
-    counted = []
-    for kind in ("text", "user", "retweets"):
-        patterns = [(i, by, query) for (by, query), i in pattern_ids.items() if by == kind]
-        if not patterns:
-            continue
-        if kind == "text":
-            hits = _matched_ids(spread(tweets.select("date", "text")), patterns, ["date"]).withColumn("n", F.lit(1))
-        else:
-            split = _among("unix_date(to_date(date))", {day for _, day in bounds})
-            per_value = tweets.select(kind, at(split).alias("date")).where(F.col(kind).isNotNull())
-            per_value = per_value.groupBy(kind, "date").agg(F.count(F.lit(1)).alias("n"))
-            pairs = _matched_ids(tweets.select(kind).where(F.col(kind).isNotNull()).distinct(), patterns, [kind])
-            hits = per_value.join(pairs, kind).select("date", "match_id", "n")
-        split = _among("shiftleft(CAST(match_id AS BIGINT), 32) + unix_date(to_date(date))", {(pid << 32) + day for pid, day in bounds})
-        counted.append(hits.groupBy("match_id", at(split).alias("date")).agg(F.sum("n").alias("count")))
-    in_window = F.expr("(start IS NULL OR unix_micros(date) >= start) AND (end IS NULL OR unix_micros(date) <= end)")
-    return (
-        reduce(DataFrame.unionByName, counted)
-        .join(arguments, "match_id")
-        .where(in_window)
-        .groupBy("search_key", *day_parts())
-        .agg(F.sum("count").alias("count"))
-    )
+    found = []
+    by_kind = {kind: [(p.match_id, p.by, p.query) for p in listed if p.by == kind] for kind in ("text", "user", "retweets")}
+    if by_kind["text"]:
+        found.append(_matched_ids(spread(tweets.select("date", "text")), by_kind["text"], ["date"]))
+    if by_kind["user"]:
+        pairs = _matched_ids(tweets.select("user").where("user IS NOT NULL").distinct(), by_kind["user"], ["user"])
+        found.append(tweets.select("user", "date").join(pairs, "user").select("date", "match_id"))
+    if by_kind["retweets"]:
+        numbers = patterns.where("by = 'retweets'").select("match_id", F.col("query").cast("int").alias("retweets"))
+        found.append(tweets.select("retweets", "date").join(F.broadcast(numbers), "retweets").select("date", "match_id"))
+    bounds = searches.select("match_id", F.explode(F.array("start", "end")).alias("bound")).where(F.col("bound") % DAY_MICROS != 0)
+    # At most one row per listed pattern and day of the calendar.
+    split = bounds.select("match_id", _day("bound").alias("day"), F.lit(True).alias("split")).distinct()
+    dated = reduce(DataFrame.unionByName, found).select(
+        "match_id", F.unix_date(F.to_date("date")).alias("day"), F.unix_micros("date").alias("time"))
+    rounded = F.when(F.col("split"), F.col("time")).otherwise(F.least("time", F.col("day") * F.lit(DAY_MICROS) + 1))
+    times = dated.join(F.broadcast(split), ["match_id", "day"], "left").groupBy(
+        "match_id", "day", F.when(F.col("time").isNotNull(), rounded).alias("time")).agg(F.count(F.lit(1)).alias("n"))
+    return times.groupBy("match_id", "day").agg(F.sum("n").alias("count"), F.collect_list(F.struct("time", "n")).alias("times"))
+
+
+def _day(micros: str) -> Column:
+    """Days since 1970 of a time in microseconds."""
+    return F.expr(f"CAST(floor({micros} / {DAY_MICROS}BD) AS INT)")
+
+
+def _answers(tweets: DataFrame, listed: list[Row], searches: DataFrame) -> DataFrame:
+    """Daily match counts of all searches for the listed patterns (by, query): search_key, year, month, day, count."""
+    numbered = [Row(match_id=i, by=p.by, query=p.query) for i, p in enumerate(listed)]
+    patterns = local_rows(tweets.sparkSession, [p.asDict() for p in numbered], "match_id int, by string, query string")
+    searches = searches.join(F.broadcast(patterns), ["by", "query"]).select("search_key", "match_id", "start", "end")
+    whole = F.expr(f"(start IS NULL OR day * {DAY_MICROS}L >= start) AND (end IS NULL OR (day + 1) * {DAY_MICROS}L <= end)")
+    within = F.expr("aggregate(times, 0L, (s, t) -> s + IF((start IS NULL OR t.time >= start) AND (end IS NULL OR t.time <= end), t.n, 0L))")
+    near = F.expr(f"(start IS NULL OR (day + 1) * {DAY_MICROS}L > start) AND (end IS NULL OR day * {DAY_MICROS}L <= end)")
+    counted = count_matches(tweets, patterns, numbered, searches).join(searches, "match_id").where(near).select(
+        "search_key", F.date_from_unix_date("day").alias("date"), F.when(whole, F.col("count")).otherwise(within).alias("count"))
+    return counted.where("count > 0").select("search_key", *day_parts(), "count")
+
+
+def answer_searches(tweets: DataFrame, searches: list[Row]) -> DataFrame:
+    """Daily match counts of a short list of different searches (rows of ``SEARCH_ARGUMENTS``) over the same tweets."""
+    patterns = [Row(by=by, query=query) for by, query in sorted({(s.by, s.query) for s in searches})]
+    return _answers(tweets, patterns, local_rows(
+        tweets.sparkSession, [s.asDict() for s in searches], "search_key string, by string, query string, start bigint, end bigint"))
 
 
 def keyed_requests(validated: DataFrame) -> DataFrame:
@@ -200,23 +210,33 @@ def keyed_requests(validated: DataFrame) -> DataFrame:
                                            *[F.unix_micros(F.col(bound)).alias(bound) for bound in ("start", "end")])
 
 
-def replay_requests(keyed: DataFrame, tweets: DataFrame, write: Callable[[DataFrame, int], None],
-                    at_once: int = SEARCHES_AT_ONCE) -> None:
-    """Answer each keyed request with its daily match counts: request_id, year, month, day, count.
+def answer_blocks(keyed: DataFrame, tweets: DataFrame, at_once: int = PATTERNS_AT_ONCE) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The keyed requests in blocks, each with the daily match counts of its searches.
 
-    Different searches are taken in the order of their keys, ``at_once`` at a
-    time, and ``write`` gets the answers of each block with its number.  The
-    driver and each plan so hold one block, however many searches there are.
-    Repeated polls share one evaluation of their search; its counts are joined
-    back to the requests (Spark broadcasts them at run time when small and
-    splits hot searches under adaptive skew handling).  ``keyed`` is read once
-    per block, so it should be a written table.
+    A block has all searches for ``at_once`` different patterns, taken in
+    order, so the tweets are read once per block however many ranges are
+    asked for.  The driver and each plan hold the patterns of one block.
+    ``keyed`` is read for each block, so it should be a written table.
     """
-    block_no, after = 0, F.lit(True)
-    while block := keyed.where(after).select(*SEARCH_ARGUMENTS).distinct().orderBy("search_key").limit(at_once).collect():
-        last = F.lit(block[-1].search_key)
-        asked = keyed.where(after & (F.col("search_key") <= last)).select("request_id", "search_key")
-        write(asked.join(answer_searches(tweets, block), "search_key").select(*ANSWER_COLUMNS), block_no)
-        block_no, after = block_no + 1, F.col("search_key") > last
+    place = F.struct("by", "query")
+    after = F.lit(True)
+    while block := keyed.where(after).select("by", "query").distinct().orderBy("by", "query").limit(at_once).collect():
+        last = F.struct(F.lit(block[-1].by).alias("by"), F.lit(block[-1].query).alias("query"))
+        asked = keyed.where(after & (place <= last))
+        yield asked, _answers(tweets, block, asked.select(*SEARCH_ARGUMENTS).distinct())
+        after = place > last
         if len(block) < at_once:
             break
+
+
+def replay_requests(keyed: DataFrame, tweets: DataFrame, write: Callable[[DataFrame, int], None],
+                    at_once: int = PATTERNS_AT_ONCE) -> None:
+    """Answer each keyed request with its daily match counts: request_id, year, month, day, count.
+
+    ``write`` gets the answers of each of the ``answer_blocks`` with its
+    number.  Repeated polls share one evaluation of their search; its counts
+    are joined back to the requests (Spark broadcasts them at run time when
+    small and splits hot searches under adaptive skew handling).
+    """
+    for block_no, (asked, answers) in enumerate(answer_blocks(keyed, tweets, at_once)):
+        write(asked.select("request_id", "search_key").join(answers, "search_key").select(*ANSWER_COLUMNS), block_no)

@@ -38,15 +38,18 @@ def search_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid logged request answered with its daily match counts.
 
     The valid requests are written once to a narrow table, so the JSON
-    parse and pattern check of each request run once although every block of
-    searches reads them.
+    parse and pattern check of each body run once although every block of
+    patterns reads them.  The counts are written per search; they are joined
+    to the requests when the result is read.
     """
     configure_session(spark)
     run = new_run_dir(spark, "search_log_replay")
-    validated = req.validate_requests(spread(read_search_requests(spark, tables_dir)))
+    validated = req.validate_each_body_once(read_search_requests(spark, tables_dir), keep=[])
     keyed = staged(req.keyed_requests(validated), f"{run}/valid")
-    req.replay_requests(keyed, read_store(spark, tables_dir), lambda answers, block: write_batch(answers, f"{run}/answers", block))
-    return read_batches(spark, f"{run}/answers", req.ANSWER).select(*req.ANSWER_COLUMNS)
+    for block, (_, answers) in enumerate(req.answer_blocks(keyed, read_store(spark, tables_dir))):
+        write_batch(answers, f"{run}/answers", block)
+    answers = read_batches(spark, f"{run}/answers", req.SEARCH_ANSWER)
+    return keyed.select("request_id", "search_key").join(answers, "search_key").select(*req.ANSWER_COLUMNS)
 
 
 def search_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 10) -> DataFrame:

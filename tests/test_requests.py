@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,18 +131,41 @@ def test_many_searches_read_the_store_as_often_as_few(spark, sf001):
 def test_blocks_of_searches_give_the_same_answers(spark, sf001):
     store = read_store(spark, sf001)
     keyed = req.keyed_requests(req.validate_requests(read_search_requests(spark, sf001))).persist()
-    searches = keyed.select("search_key").distinct().count()
+    patterns = keyed.select("by", "query").distinct().count()
 
     def answered(at_once):
         blocks = []
         req.replay_requests(keyed, store, lambda answers, block: blocks.append((block, rows(answers))), at_once)
-        assert [block for block, _ in blocks] == list(range(-(-searches // at_once)))
+        assert [block for block, _ in blocks] == list(range(-(-patterns // at_once)))
         return sorted((r for _, answers in blocks for r in answers), key=repr)
 
-    assert answered(searches) == answered(searches // 3) != []
+    assert answered(patterns) == answered(patterns // 3) != []
     keyed.unpersist()
 
 
+def test_many_ranges_of_one_pattern_share_a_pass(spark, sf001):
+    # Made-up requests: one pattern, a range per request, some not from midnight to midnight.
+    store = read_store(spark, sf001)
+    first = dt.datetime(2011, 4, 1)
+    ranges = [(first + dt.timedelta(days=i % 20, hours=i % 3), first + dt.timedelta(days=i % 20 + i // 20, hours=i % 5)) for i in range(400)]
+    requests = spark.createDataFrame([(i, True, "user", "a", *r) for i, r in enumerate(ranges)],
+                                     "request_id long, valid boolean, by string, query string, start timestamp, end timestamp")
+    blocks = []
+    req.replay_requests(req.keyed_requests(requests), store, lambda answers, block: blocks.append(answers.collect()))
+    assert len(blocks) == 1
+    dates = [r.date for r in search.filter_user(store, "a").select("date").collect() if r.date]
+    expected = Counter((i, d.year, d.month, d.day) for i, (start, end) in enumerate(ranges) for d in dates if start <= d <= end)
+    assert {tuple(r)[:4]: r["count"] for r in blocks[0]} == expected and len(blocks[0]) == len(expected)
+
+
+def test_equal_bodies_are_checked_alike(spark):
+    data = [(i, f"c{i}", b[0]) for i, b in enumerate([*BODIES, *BODIES, (None,)])]
+    requests = spark.createDataFrame(data, "request_id bigint, client string, body string")
+    columns = ["request_id", "client", "body", "valid", "reason", "by", "query", "start", "end"]
+    once = req.validate_each_body_once(requests, keep=["client"]).select(columns)
+    assert rows(once) == rows(req.validate_requests(requests, keep=["client", "body"]).select(columns))
+
+
 def test_no_valid_request_gives_no_answers(spark, sf001, scratch):
     read_store(spark, sf001).write.parquet(f"{scratch}/tweet_store.parquet")
     read_search_requests(spark, sf001).limit(0).write.parquet(f"{scratch}/search_requests.parquet")
