@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chirpflow.operators.requests import keyed_requests, replay_requests, validate_requests
+from chirpflow.operators.requests import keyed_requests, replay_requests, validate_each_body_once
 from chirpflow.streaming.batches import staged_batch, start, write_batch
 
 
@@ -20,11 +20,10 @@ def live_request_answers(requests: DataFrame, tweets: DataFrame, answers_path: s
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(batch, keep=["received_at", "client", "body"])
-        write_batch(checked.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
-                    quarantine_path, batch_id)
-        with staged_batch(keyed_requests(checked), checkpoint) as keyed:
-            replay_requests(keyed, tweets, lambda answers, block: write_batch(
+        with staged_batch(validate_each_body_once(batch, keep=["received_at", "client"]), checkpoint) as checked:
+            write_batch(checked.where("NOT valid").select("request_id", "received_at", "client", "body", "reason"),
+                        quarantine_path, batch_id)
+            replay_requests(keyed_requests(checked), tweets, lambda answers, block: write_batch(
                 answers.withColumn("block", F.lit(block)), answers_path, batch_id, ["block"]))
 
     writer = requests.writeStream.foreachBatch(publish)

@@ -13,6 +13,8 @@ from chirpflow.operators import requests as req
 from chirpflow.operators import search
 from chirpflow.plans import requests as plans
 from chirpflow.sources.tables import read_search_requests, read_store
+from chirpflow.streaming.batches import run_to_end
+from chirpflow.streaming.requests import live_request_answers
 from tests.helpers import rows
 
 # Made-up request bodies, one per rule, in the order the rules are tested.
@@ -158,6 +160,21 @@ def test_many_ranges_of_one_pattern_share_a_pass(spark, sf001):
     assert {tuple(r)[:4]: r["count"] for r in blocks[0]} == expected and len(blocks[0]) == len(expected)
 
 
+def test_live_answers_read_the_tweets_once_for_many_ranges(spark, sf001, scratch):
+    # Made-up requests: 300 ranges of one pattern, and one that is refused.
+    store = read_store(spark, sf001)
+    body = '{"queryType": 2, "queryText": "a", "dateRange": {"startDate": "2011-04-01T00:%02d:00", "endDate": "2011-05-%02d"}}'
+    data = [(i, dt.datetime(2026, 1, 1), "c", body % (i // 10, 1 + i % 10)) for i in range(300)] + [(300, dt.datetime(2026, 1, 1), "c", "[1]")]
+    requests = spark.createDataFrame(data, "request_id bigint, received_at timestamp, client string, body string")
+    requests.write.parquet(f"{scratch}/requests")
+    stream = spark.readStream.schema(requests.schema).parquet(f"{scratch}/requests")
+    run_to_end(live_request_answers(stream, store, f"{scratch}/answers", f"{scratch}/refused", f"{scratch}/checkpoint"))
+    answers = spark.read.parquet(f"{scratch}/answers")
+    assert [r.block for r in answers.select("block").distinct().collect()] == [0]
+    assert answers.select("request_id").distinct().count() == 300
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/refused").collect()] == ["bad_body"]
+
+
 def test_equal_bodies_are_checked_alike(spark):
     data = [(i, f"c{i}", b[0]) for i, b in enumerate([*BODIES, *BODIES, (None,)])]
     requests = spark.createDataFrame(data, "request_id bigint, client string, body string")
