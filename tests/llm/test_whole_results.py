@@ -98,6 +98,17 @@ def test_exact_duplicates_equal_brute_force(spark, tables, texts):
     assert got == wanted
 
 
+def test_documents_come_without_their_repeated_passages(spark, tmp_path):
+    passage = " ".join(f"passage{n}" for n in range(60))
+    # é and è start with the same byte, which is cut with the passage before it.
+    texts = {1: f"one {passage}é end", 2: f"two {passage}è", 3: "ñ alone 😀\n", 4: None, 5: passage[:399]}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    left = {1: b"one\xa9 end", 2: b"two\xa8", 3: texts[3].encode(), 4: b"", 5: texts[5].encode()}
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256, r.text) for r in jobs.documents_without_repeats(spark, str(tmp_path)).collect()}
+    assert got == {key: (size := len((texts[key] or "").encode()), size - len(kept), hashlib.sha256(kept).hexdigest(), kept.decode(errors="replace"))
+                   for key, kept in left.items()}
+
+
 def test_shards_hold_every_text_in_even_parts(spark, tables, texts):
     out = jobs.balanced_shards(spark, tables).collect()
     assert sorted(r.doc_id for r in out) == sorted(texts)
